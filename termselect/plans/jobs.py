@@ -293,7 +293,8 @@ def report_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _year(col: str = "unix_review_time"):
-    return F.year(F.timestamp_seconds(F.col(col))).cast("int")
+    """UTC calendar year of a time in seconds since 1970."""
+    return F.year(F.date_from_unix_date(F.floor(F.col(col) / 86400).cast("int"))).cast("int")
 
 
 def rating_term_selection(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_COMPLETE-"
@@ -133,3 +134,25 @@ def load_stage(spark: SparkSession, stage_dir: str, schema: T.StructType) -> Dat
     if folder is None:
         raise FileNotFoundError(f"stage {stage_dir} is not complete")
     return spark.read.schema(schema).parquet(folder)
+
+
+def replace_rows(spark: SparkSession, table_dir: str, changed: DataFrame, keys: list[str], schema: T.StructType) -> str:
+    """Upsert by replacement: rows of ``changed`` replace rows with the same key.
+
+    Keys compare null-safely (a null key part matches null). The merged table
+    is written as a new attempt and published only after it is complete, so
+    readers always see a whole version. Replacing (rather than adding) makes a
+    replayed update harmless: applying the same new values twice gives the
+    same table.
+    """
+    cols = [f.name for f in schema.fields]
+    prev = completed_attempt(spark, table_dir)
+    changed = changed.select(*cols)
+    if prev is None:
+        merged = changed
+    else:
+        old = spark.read.schema(schema).parquet(prev).alias("old")
+        new = changed.alias("new")
+        cond = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+        merged = old.join(new, cond, "left_anti").select(*cols).unionByName(changed)
+    return save_stage(merged, table_dir)
