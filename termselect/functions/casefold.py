@@ -52,8 +52,18 @@ def folding_tables() -> tuple[dict[str, str], dict[str, str]]:
 
 
 def _char_class(chars) -> str:
-    """A Java regex character class listing the given characters."""
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in sorted(chars)) + "]"
+    """A Java regex character class of the given characters, as ranges."""
+    cps = sorted(ord(c) for c in chars)
+    parts = []
+    start = prev = cps[0]
+    for cp in cps[1:] + [None]:
+        if cp is not None and cp == prev + 1:
+            prev = cp
+            continue
+        parts.append(f"\\x{{{start:X}}}" if start == prev else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
+        if cp is not None:
+            start = prev = cp
+    return "[" + "".join(parts) + "]"
 
 
 @lru_cache(maxsize=1)
@@ -61,12 +71,13 @@ def _plan():
     single, multi = folding_tables()
     src = "".join(single)
     dst = "".join(single[c] for c in single)
-    # Every key is a single code point, so the order of the replacements
-    # does not matter; all of them are kept, including keys that ``lower``
-    # already rewrites, so the result does not depend on the JVM's Unicode
-    # version.
-    multi_items = sorted(multi.items())
-    return src, dst, multi_items, _char_class(multi)
+    # Every key is a single code point, so the order of the replacements does
+    # not matter. Only keys that are their own lower case can still be present
+    # after ``lower`` (``lower`` maps the upper-case keys onto them), which
+    # keeps the chain of replacements, and the generated code, short.
+    present = [k for k in multi if k.lower() == k]
+    multi_items = sorted((k, multi[k]) for k in present)
+    return src, dst, multi_items, _char_class(present)
 
 
 _NON_ASCII = r"[^\x00-\x7F]"
@@ -96,39 +107,18 @@ def fold_case_py(text: str | None) -> str | None:
     return None if text is None else text.casefold()
 
 
-def strip_pattern() -> str:
-    """Regex removing leading and trailing Unicode white space."""
-    ws = white_space_class()
-    return f"^{ws}+|{ws}+$"
-
-
-@lru_cache(maxsize=1)
 def white_space_class() -> str:
     """Java regex class of Unicode white space, as Python's ``str.isspace``.
 
     That is: the space, line and paragraph separators (general category Z),
     U+0009 to U+000D, U+001C to U+001F and U+0085.
     """
-    return _class_from_predicate(str.isspace)
+    return r"[\p{Z}\x{9}-\x{D}\x{1C}-\x{1F}\x{85}]"
 
 
-@lru_cache(maxsize=1)
-def decimal_digit_class_body() -> str:
-    """Body (without brackets) of a class of every Unicode decimal digit (Nd)."""
-    return _class_from_predicate(str.isdecimal)[1:-1]
-
-
-def _class_from_predicate(pred) -> str:
-    cps = [ord(ch) for ch in _code_points() if pred(ch)]
-    parts = []
-    start = prev = cps[0]
-    for cp in cps[1:] + [None]:
-        if cp is not None and cp == prev + 1:
-            prev = cp
-            continue
-        parts.append(f"\\x{{{start:X}}}" if start == prev else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
-        if cp is not None:
-            start = prev = cp
-    return "[" + "".join(parts) + "]"
+def strip_pattern() -> str:
+    """Regex removing leading and trailing Unicode white space."""
+    ws = white_space_class()
+    return f"^{ws}+|{ws}+$"
 
 

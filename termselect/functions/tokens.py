@@ -13,12 +13,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termselect.functions.casefold import (
-    decimal_digit_class_body,
-    fold_case_col,
-    strip_pattern,
-    white_space_class,
-)
+from termselect.functions.casefold import fold_case_col, strip_pattern
 
 # The fixed delimiter characters, besides white space and decimal digits:
 # all ASCII punctuation except < > ^ | , plus the euro sign and the section sign.
@@ -26,18 +21,26 @@ DELIMITER_CHARS = "()[]{}.!?,;:+=-_\"'`~#@&*%€$§\\/"
 
 MIN_TERM_LENGTH = 2
 
+# Unicode white space as in Python's str.isspace: the separators (general
+# category Z) and the controls U+0009..U+000D, U+001C..U+001F and U+0085.
+WHITE_SPACE_CLASS_BODY = r"\p{Z}\x{9}-\x{D}\x{1C}-\x{1F}\x{85}"
+
+# Decimal digits added in Unicode 14.0 and 15.0 (Kawi, Tangsa, Nag Mundari),
+# which the Unicode tables of JDK 17 predate; \p{Nd} covers all older ones.
+RECENT_DIGITS = r"\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}"
+
 
 @lru_cache(maxsize=1)
 def separator_pattern() -> str:
     """Java regex matching one run of separators.
 
     Separators are Unicode white space, every Unicode decimal digit and the
-    characters of ``DELIMITER_CHARS``. Every character is written as a code
-    point escape, so the pattern means the same on any JVM Unicode version.
+    characters of ``DELIMITER_CHARS``. Property classes keep the character
+    test constant-time; a long list of explicit ranges would be tested one by
+    one for every character of the text.
     """
-    ws_body = white_space_class()[1:-1]
     delims = "".join(f"\\x{{{ord(c):X}}}" for c in DELIMITER_CHARS)
-    return f"[{ws_body}{decimal_digit_class_body()}{delims}]+"
+    return f"[{WHITE_SPACE_CLASS_BODY}\\p{{Nd}}{RECENT_DIGITS}{delims}]+"
 
 
 def strip_white_space(col: Column | str) -> Column:

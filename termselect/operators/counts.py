@@ -101,22 +101,28 @@ def count_families_from_pairs(pairs: DataFrame) -> DataFrame:
     """The counts table from marker pair counts.
 
     Rows: ``N`` (term and category null), ``C`` per category, ``T`` per term,
-    ``TC`` per observed pair. The T and N rows are sums of the pair rows by
-    term, computed from the same aggregated pairs, so the text is read once.
+    ``TC`` per observed pair. A window by term sums each term's pair counts;
+    the term's first category row also emits the term's total (the ``T`` row,
+    or the ``N`` row for the marker term). One pass over the aggregated
+    pairs, so the text is read and tokenised once.
     """
-    pair_rows = pairs.select(
+    w = Window.partitionBy("term")
+    null = F.lit(None).cast("string")
+    pair_row = F.struct(
         F.when(F.col("term").isNull(), F.lit("C")).otherwise(F.lit("TC")).alias("kind"),
-        "term",
-        "category",
-        "n_docs",
+        F.col("term").alias("term"),
+        F.col("category").alias("category"),
+        F.col("n_docs").alias("n_docs"),
     )
-    term_rows = pairs.groupBy("term").agg(F.sum("n_docs").alias("n_docs")).select(
+    total_row = F.struct(
         F.when(F.col("term").isNull(), F.lit("N")).otherwise(F.lit("T")).alias("kind"),
-        "term",
-        F.lit(None).cast("string").alias("category"),
-        "n_docs",
+        F.col("term").alias("term"),
+        null.alias("category"),
+        F.col("_total").alias("n_docs"),
     )
-    return pair_rows.unionByName(term_rows)
+    with_totals = pairs.withColumn("_total", F.sum("n_docs").over(w)).withColumn("_first", F.min("category").over(w))
+    rows = F.when(F.col("category") == F.col("_first"), F.array(pair_row, total_row)).otherwise(F.array(pair_row))
+    return with_totals.select(F.inline(rows))
 
 
 def count_families(docs: DataFrame, stopwords: list[str] | None = None, text_col: str = "text") -> DataFrame:

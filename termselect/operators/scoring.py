@@ -38,7 +38,9 @@ def term_totals_by_window(pair_counts: DataFrame, by: list[str] | None = None) -
     return pair_counts.withColumn("n_t", F.sum("n_tc").over(w))
 
 
-def join_corpus_totals(pairs: DataFrame, totals: DataFrame, by: list[str] | None = None) -> DataFrame:
+def join_corpus_totals(
+    pairs: DataFrame, totals: DataFrame, by: list[str] | None = None, totals_materialized: bool = False
+) -> DataFrame:
     """Attach ``n_c`` and ``n`` to every pair from the per-category totals.
 
     The totals table has one row per category; it is broadcast when it has at
@@ -46,7 +48,7 @@ def join_corpus_totals(pairs: DataFrame, totals: DataFrame, by: list[str] | None
     shuffle otherwise.
     """
     by = by or []
-    small = broadcast_if_small(totals.select(*by, "category", "n_c", "n"))
+    small = broadcast_if_small(totals.select(*by, "category", "n_c", "n"), materialized=totals_materialized)
     return pairs.join(small, [*by, "category"], "inner").select(
         *by, "term", "category", "n_tc", "n_t", "n_c", "n"
     )

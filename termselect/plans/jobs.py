@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from termselect.functions.casefold import fold_case_col
 from termselect.functions.chisq import p_value_col
 from termselect.functions.tokens import long_enough, raw_tokens, term_set, without_stopwords
+from termselect.operators import approx as A
 from termselect.operators import counts as C
 from termselect.operators import selection as S
 from termselect.operators.report import category_lines as _category_lines
@@ -33,7 +34,8 @@ from termselect.operators.scoring import (
     term_totals_by_window,
 )
 from termselect.operators.text import class_label, labeled_documents
-from termselect.plans.materialize import materialize, scratch_path
+from termselect.plans.classifier import train_and_evaluate
+from termselect.plans.materialize import materialize, scratch_path, spread
 from termselect.plans.staged import (
     StageFolders,
     count_stage,
@@ -55,9 +57,13 @@ K = S.DEFAULT_K
 # ---------------------------------------------------------------- inputs
 
 
+TEXT_TABLES = ("reviews", "review_lines", "documents")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One table of the folder; tables of text are spread over all cores."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def stopword_list_table(spark: SparkSession, folder: str, list_name: str = "standard") -> DataFrame:
@@ -470,3 +476,26 @@ def count_merge(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     merged = count_merge(spark, folder)
     return S.top_terms(scores_from_counts(merged), K)
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+
+def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    words = stopwords(spark, folder)
+    return A.approx_document_frequency(labeled(spark, folder).select(term_set("text", words).alias("tokens")))
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    docs = labeled(spark, folder)
+    return A.approx_vocabulary_size(C.document_terms(docs, stopwords(spark, folder)), C.category_sizes(docs))
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    docs = labeled(spark, folder)
+    scores = A.approx_pair_scores(C.document_terms(docs, stopwords(spark, folder)), C.corpus_totals(docs))
+    return S.top_terms(scores, K)
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return train_and_evaluate(reviews(spark, folder), stopwords=stopwords(spark, folder))

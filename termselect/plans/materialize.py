@@ -54,12 +54,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/termselect-{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialized: bool = False) -> DataFrame:
     """Broadcast hint only after counting at most ``max_rows + 1`` rows.
 
-    The table is materialised first so the count and the join read the same
-    rows once. Larger tables are returned as they are and joined by shuffle.
+    Unless the caller says the rows are already materialised (read from a
+    checkpoint or a saved table), they are materialised first, so the count
+    and the join read the same rows. Larger tables are returned as they are
+    and joined by shuffle.
     """
-    small = materialize(df)
+    small = df if materialized else materialize(df)
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when the input arrives in fewer partitions than cores.
+
+    A Parquet file is split by row groups, so a small file with one large row
+    group is read by a single task. When there are fewer input partitions
+    than cores the rows are spread round-robin first; large inputs already
+    have many more partitions than cores and are left as they are (no
+    shuffle of the raw data).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

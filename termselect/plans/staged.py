@@ -59,7 +59,7 @@ def scores_from_counts(counts: DataFrame) -> DataFrame:
     observed = with_t.filter(F.col("kind") == "TC").select("term", "category", F.col("n_docs").alias("n_tc"), "n_t")
     n_docs = counts.filter(F.col("kind") == "N").agg(F.sum("n_docs")).scalar()
     totals = counts.filter(F.col("kind") == "C").select("category", F.col("n_docs").alias("n_c")).withColumn("n", n_docs)
-    return chi_square(join_corpus_totals(observed, totals))
+    return chi_square(join_corpus_totals(observed, totals, totals_materialized=True))
 
 
 @dataclass(frozen=True)

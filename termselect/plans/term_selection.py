@@ -53,7 +53,8 @@ def score_documents(docs: DataFrame, stopwords: list[str] | None = None, by: lis
     """Chi-square scores of every observed, non-degenerate pair of labelled documents."""
     by = by or []
     observed, totals = split_counted(counted_pairs(docs, stopwords, by), by)
-    return chi_square(join_corpus_totals(observed, totals, by), by, keep_counts=keep_counts)
+    joined = join_corpus_totals(observed, totals, by, totals_materialized=True)
+    return chi_square(joined, by, keep_counts=keep_counts)
 
 
 def select_terms(

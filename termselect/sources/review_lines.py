@@ -136,11 +136,19 @@ def _category_of(value: Column, missing: str) -> Column:
 
 
 def classify_review_lines(lines: DataFrame, line_col: str = "line", schema: T.DataType = SCAN_SCHEMA) -> DataFrame:
-    """Add ``_record`` (parsed struct, for kept lines) and ``reason`` (null when kept)."""
+    """Add ``_record`` (parsed struct, for kept lines) and ``reason`` (null when kept).
+
+    The parse result is produced by a generator (``inline`` of a one-element
+    array), so each line is parsed once: a later filter on ``reason`` cannot be
+    pushed below it and re-evaluate the JSON parsing in the filter.
+    """
     cols = _parse_columns(F.col(line_col), schema)
-    return lines.withColumn("reason", cols["reason"]).withColumn(
-        "_record", F.when(F.col("reason").isNull(), cols["record"])
+    parsed = F.struct(
+        cols["reason"].alias("reason"),
+        F.when(cols["reason"].isNull(), cols["record"]).alias("_record"),
     )
+    others = [c for c in lines.columns if c not in ("reason", "_record")]
+    return lines.select(*others, F.inline(F.array(parsed)))
 
 
 def scan_reviews(
