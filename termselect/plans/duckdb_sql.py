@@ -303,3 +303,16 @@ DAILY_INGEST_COUNTS_SQL = f"""SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS i
 
 STREAMING_COUNT_FAMILIES_SQL = COUNT_FAMILIES_SQL
 STREAMING_TOP_TERMS_SQL = TOP_TERMS_PER_CATEGORY_SQL
+
+_HELPFULNESS = (
+    "CASE WHEN helpful[2] IS NULL OR helpful[1] IS NULL OR helpful[2] <= 0 THEN 'unrated' "
+    "WHEN helpful[1] * 2 >= helpful[2] THEN 'helpful' ELSE 'unhelpful' END"
+)
+
+HELPFULNESS_TERM_SELECTION_SQL = _with(
+    STOPWORDS_CTE, _terms_ctes("reviews", "review_id", "coalesce(review_text, '')", _HELPFULNESS), _selection_ctes()
+) + "SELECT category AS helpfulness, term, chi2, rank::INTEGER AS rank FROM top"
+
+PRODUCT_TERM_SELECTION_SQL = _with(
+    STOPWORDS_CTE, _terms_ctes("reviews", "review_id", "coalesce(review_text, '')", _label("asin")), _selection_ctes()
+) + "SELECT category AS asin, term, chi2, rank::INTEGER AS rank FROM top"

@@ -60,10 +60,15 @@ K = S.DEFAULT_K
 TEXT_TABLES = ("reviews", "review_lines", "documents")
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder; tables of text are spread over all cores."""
+def table(spark: SparkSession, folder: str, name: str, for_text: bool = True) -> DataFrame:
+    """One table of the folder.
+
+    Tables whose text is tokenised or parsed are spread over all cores when
+    they arrive in fewer partitions than cores (``for_text``); jobs that only
+    count or group short columns read the table as it is.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in TEXT_TABLES else df
+    return spread(df) if for_text and name in TEXT_TABLES else df
 
 
 def stopword_list_table(spark: SparkSession, folder: str, list_name: str = "standard") -> DataFrame:
@@ -76,13 +81,13 @@ def stopwords(spark: SparkSession, folder: str, list_name: str = "standard") ->
     return stopword_values(stopword_list_table(spark, folder, list_name))
 
 
-def reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "reviews")
+def reviews(spark: SparkSession, folder: str, for_text: bool = True) -> DataFrame:
+    return table(spark, folder, "reviews", for_text)
 
 
-def labeled(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+def labeled(spark: SparkSession, folder: str, keep: list[str] | None = None, for_text: bool = True) -> DataFrame:
     """``category, text`` of every review (plus ``keep`` columns)."""
-    return labeled_documents(reviews(spark, folder), "review_text", "category", keep=keep)
+    return labeled_documents(reviews(spark, folder, for_text), "review_text", "category", keep=keep)
 
 
 def review_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,19 +99,19 @@ def review_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labeled_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return labeled(spark, folder, keep=["review_id"])
+    return labeled(spark, folder, keep=["review_id"], for_text=False)
 
 
 def category_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How raw category values map to class labels, with row counts."""
-    raw = reviews(spark, folder).groupBy(F.col("category").alias("raw_category")).agg(F.count(F.lit(1)).alias("n_rows"))
+    raw = reviews(spark, folder, for_text=False).groupBy(F.col("category").alias("raw_category")).agg(F.count(F.lit(1)).alias("n_rows"))
     return raw.select("raw_category", class_label("raw_category").alias("label"), "n_rows")
 
 
 def repeated_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review ids delivered more than once, with their number of copies."""
     return (
-        reviews(spark, folder)
+        reviews(spark, folder, for_text=False)
         .groupBy("review_id")
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .filter(F.col("n_copies") >= 2)
@@ -156,15 +161,15 @@ def stopword_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
-    return C.corpus_size(reviews(spark, folder))
+    return C.corpus_size(reviews(spark, folder, for_text=False))
 
 
 def category_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return C.category_sizes(labeled(spark, folder))
+    return C.category_sizes(labeled(spark, folder, for_text=False))
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return C.corpus_totals(labeled(spark, folder))
+    return C.corpus_totals(labeled(spark, folder, for_text=False))
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +187,7 @@ def count_families(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     docs = labeled(spark, folder)
     terms = C.document_terms(docs, stopwords(spark, folder))
-    return C.vocabulary_size(terms, C.category_sizes(docs))
+    return C.vocabulary_size(terms, C.category_sizes(labeled(spark, folder, for_text=False)))
 
 
 def frequent_terms(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
@@ -190,7 +195,7 @@ def frequent_terms(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     docs = labeled(spark, folder)
     df = C.document_frequency(C.document_terms(docs, []))
     top = df.orderBy(F.col("n_t").desc(), F.col("term").asc()).limit(n)
-    total = C.corpus_size(docs).scalar()
+    total = C.corpus_size(reviews(spark, folder, for_text=False)).scalar()
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col("n_t").desc(), F.col("term").asc())
@@ -315,6 +320,39 @@ def rating_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     return top.select(F.col("category").alias("rating"), "term", "chi2", "rank")
 
 
+def helpfulness_class(helpful: str = "helpful"):
+    """``helpful``, ``unhelpful`` or ``unrated`` from ``[helpful votes, total votes]``.
+
+    A review is helpful when at least half of its votes found it helpful, and
+    unrated when it has no votes (or no vote counts).
+    """
+    votes = F.col(helpful).getItem(0)
+    total = F.col(helpful).getItem(1)
+    return (
+        F.when(total.isNull() | votes.isNull() | (total <= 0), F.lit("unrated"))
+        .when(votes * 2 >= total, F.lit("helpful"))
+        .otherwise(F.lit("unhelpful"))
+    )
+
+
+def helpfulness_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that set reviews readers found helpful apart from unhelpful and unrated ones."""
+    df = reviews(spark, folder).withColumn("helpfulness", helpfulness_class())
+    top = select_terms(df, "review_text", "helpfulness", stopwords(spark, folder), K)
+    return top.select(F.col("category").alias("helpfulness"), "term", "chi2", "rank")
+
+
+def product_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-specific vocabulary: term selection with the product (asin) as the class.
+
+    One product holds about a tenth of the reviews; counts are combined
+    map-side and the per-product top-k is cut before the shuffle, so the large
+    product does not gather its postings in one task.
+    """
+    top = select_terms(reviews(spark, folder), "review_text", "asin", stopwords(spark, folder), K)
+    return top.select(F.col("category").alias("asin"), "term", "chi2", "rank")
+
+
 def summary_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     return select_terms(reviews(spark, folder), "summary", "category", stopwords(spark, folder), K)
 
@@ -488,12 +526,14 @@ def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     docs = labeled(spark, folder)
-    return A.approx_vocabulary_size(C.document_terms(docs, stopwords(spark, folder)), C.category_sizes(docs))
+    sizes = C.category_sizes(labeled(spark, folder, for_text=False))
+    return A.approx_vocabulary_size(C.document_terms(docs, stopwords(spark, folder)), sizes)
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     docs = labeled(spark, folder)
-    scores = A.approx_pair_scores(C.document_terms(docs, stopwords(spark, folder)), C.corpus_totals(docs))
+    totals = C.corpus_totals(labeled(spark, folder, for_text=False))
+    scores = A.approx_pair_scores(C.document_terms(docs, stopwords(spark, folder)), totals)
     return S.top_terms(scores, K)
 
 

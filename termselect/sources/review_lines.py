@@ -131,6 +131,25 @@ def _parse_columns(line: Column, schema: T.DataType) -> dict[str, Column]:
     return {"record": as_array[0], "reason": reason}
 
 
+# A JSON number, or one of the non-numeric numbers Python's JSON accepts.
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
+
+
+def _as_written(value: Column, line: Column, member: str) -> Column:
+    """The member's text as written in the line when its value is a JSON number.
+
+    Spark's parser turns a number given for a string member into its own
+    notation (``1e-05`` becomes ``1.0E-5``). When the parsed text looks like a
+    number, the number is taken from the line itself: the last occurrence of
+    the member (the last key wins) followed by a number. Other values keep
+    Spark's text.
+    """
+    looks_numeric = value.rlike(r"^(-?[0-9]|NaN$|-?Infinity$)")
+    pattern = r'(?s)^.*(?<!\\)"' + member + r'"\s*:\s*(' + _JSON_NUMBER + r")\s*[,}]"
+    raw = F.regexp_extract(line, pattern, 1)
+    return F.when(looks_numeric & (raw != ""), raw).otherwise(value)
+
+
 def _category_of(value: Column, missing: str) -> Column:
     return F.coalesce(strip_white_space(value), F.lit(missing))
 
@@ -151,6 +170,10 @@ def classify_review_lines(lines: DataFrame, line_col: str = "line", schema: T.Da
     return lines.select(*others, F.inline(F.array(parsed)))
 
 
+def _typed_text(rec: Column, line: Column) -> Column:
+    return F.coalesce(_as_written(rec["reviewText"], line, "reviewText"), F.lit(""))
+
+
 def scan_reviews(
     lines: DataFrame,
     line_col: str = "line",
@@ -173,10 +196,11 @@ def scan_reviews(
     if keep_empty:
         keep = keep | (F.col("reason") == "empty_object")
     rec = F.col("_record")
+    line = F.col(line_col)
     return classified.filter(keep).select(
         *carry,
-        _category_of(rec["category"], default_category).alias("category"),
-        F.coalesce(rec["reviewText"], F.lit("")).alias("text"),
+        _category_of(_as_written(rec["category"], line, "category"), default_category).alias("category"),
+        F.coalesce(_as_written(rec["reviewText"], line, "reviewText"), F.lit("")).alias("text"),
     )
 
 
@@ -206,10 +230,10 @@ def typed_reviews(lines: DataFrame, line_col: str = "line", keep_columns: list[s
         _json_string(rec["asin"]).alias("asin"),
         _json_string(rec["reviewerName"]).alias("reviewer_name"),
         rec["helpful"].alias("helpful"),
-        F.coalesce(rec["reviewText"], F.lit("")).alias("review_text"),
+        _typed_text(rec, F.col(line_col)).alias("review_text"),
         rec["overall"].alias("overall"),
         _json_string(rec["summary"]).alias("summary"),
         rec["unixReviewTime"].alias("unix_review_time"),
         _json_string(rec["reviewTime"]).alias("review_time"),
-        _category_of(rec["category"], DEFAULT_CATEGORY).alias("category"),
+        _category_of(_as_written(rec["category"], F.col(line_col), "category"), DEFAULT_CATEGORY).alias("category"),
     )

@@ -110,3 +110,39 @@ def scan_line(line, keep_empty=False):
     category = missing if cat is None else (cat.strip() if isinstance(cat, str) else _json_text(cat))
     text = "" if text is None else (text if isinstance(text, str) else _json_text(text))
     return True, None, category, text
+
+
+def typed_record(line):
+    """The typed review row of a kept line, or None for a skipped line."""
+    ok, _, category, text = scan_line(line)
+    if not ok:
+        return None
+    value = json.loads(line.strip(" \t\r\n"))
+
+    def string(key):
+        v = value.get(key)
+        return v if isinstance(v, str) else None
+
+    def integer(key):
+        v = value.get(key)
+        return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+    def number(key):
+        v = value.get(key)
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    helpful = value.get("helpful")
+    if not (isinstance(helpful, list) and all(isinstance(x, int) and not isinstance(x, bool) for x in helpful)):
+        helpful = None
+    return {
+        "reviewer_id": string("reviewerID"),
+        "asin": string("asin"),
+        "reviewer_name": string("reviewerName"),
+        "helpful": helpful,
+        "review_text": text,
+        "overall": number("overall"),
+        "summary": string("summary"),
+        "unix_review_time": integer("unixReviewTime"),
+        "review_time": string("reviewTime"),
+        "category": category,
+    }

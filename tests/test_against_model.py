@@ -106,3 +106,19 @@ def test_report_job_equals_model(spark, folder, standard):
     top = model.top_k(model.exact_scores(*model.counts(docs, standard)))
     got = [r.line for r in jobs.term_selection_report(spark, folder).orderBy("line_no").collect()]
     assert got == model.report_lines(top)
+
+
+def test_typed_review_table(spark, folder):
+    lines = pq.read_table(os.path.join(folder, "review_lines.parquet")).to_pylist()
+    want = {r["line_id"]: model.typed_record(r["line"]) for r in lines}
+    want = {k: v for k, v in want.items() if v is not None}
+    got = {r.line_id: r.asDict() for r in jobs.review_lines_to_table(spark, folder).collect()}
+    assert set(got) == set(want)
+    for line_id, expected in want.items():
+        row = got[line_id]
+        for key, value in expected.items():
+            actual = row[key]
+            if isinstance(value, float) and math.isnan(value):
+                assert isinstance(actual, float) and math.isnan(actual), (line_id, key)
+            else:
+                assert actual == value, (line_id, key, actual, value)

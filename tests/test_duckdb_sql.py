@@ -58,6 +58,8 @@ CASES = [
     ("count_merge", jobs.count_merge, Q.COUNT_MERGE_SQL),
     ("incremental_term_selection", jobs.incremental_term_selection, Q.INCREMENTAL_TERM_SELECTION_SQL),
     ("term_selection_from_reviews", jobs.term_selection_from_reviews, Q.TERM_SELECTION_FROM_REVIEWS_SQL),
+    ("helpfulness_term_selection", jobs.helpfulness_term_selection, Q.HELPFULNESS_TERM_SELECTION_SQL),
+    ("product_term_selection", jobs.product_term_selection, Q.PRODUCT_TERM_SELECTION_SQL),
 ]
 
 
