@@ -19,10 +19,11 @@ included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termselect.functions.tokens import MIN_TERM_LENGTH, is_term, raw_tokens
+from termselect.plans.materialize import materialize
 
 
 def document_terms(
@@ -88,46 +89,63 @@ def marked_pair_counts(
     return terms.groupBy(*by, "term", "category").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def with_term_totals(pairs: DataFrame, count_col: str = "n_docs", by: list[str] | None = None) -> DataFrame:
-    """Add ``n_t``, the sum of the term's counts over categories.
+def term_totals(pairs: DataFrame, count_col: str = "n_docs", by: list[str] | None = None) -> DataFrame:
+    """``by..., term, n_t``: each term's counts summed over its categories.
 
-    A window by term: each term has at most one row per category, so no
-    partition grows with the corpus. On marker rows it is the corpus size.
+    A plain aggregation, combined map-side, so a term present in many
+    categories sends one partial sum per task.
     """
-    return pairs.withColumn("n_t", F.sum(count_col).over(Window.partitionBy(*(by or []), "term")))
+    by = by or []
+    return pairs.groupBy(*by, "term").agg(F.sum(count_col).alias("n_t"))
+
+
+def with_term_totals(pairs: DataFrame, count_col: str = "n_docs", by: list[str] | None = None) -> DataFrame:
+    """Add ``n_t`` to every pair by joining the term totals back on the term.
+
+    The join is null-safe, so marker rows (null term) get the corpus size. It
+    is an equi-join on the term: Spark broadcasts the totals when adaptive
+    execution measures them small, and otherwise splits a term with very many
+    categories over several tasks (adaptive skew-join handling), which a
+    window over the term could not do. ``pairs`` is read twice, so callers
+    pass a materialised table.
+    """
+    by = by or []
+    keys = [*by, "term"]
+    totals = term_totals(pairs, count_col, by).select(*[F.col(k).alias(f"_k_{k}") for k in keys], "n_t")
+    cond = [pairs[k].eqNullSafe(totals[f"_k_{k}"]) for k in keys]
+    return pairs.join(totals, cond, "inner").select(*pairs.columns, "n_t")
 
 
 def count_families_from_pairs(pairs: DataFrame) -> DataFrame:
-    """The counts table from marker pair counts.
+    """The counts table from (materialised) marker pair counts.
 
     Rows: ``N`` (term and category null), ``C`` per category, ``T`` per term,
-    ``TC`` per observed pair. A window by term sums each term's pair counts;
-    the term's first category row also emits the term's total (the ``T`` row,
-    or the ``N`` row for the marker term). One pass over the aggregated
-    pairs, so the text is read and tokenised once.
+    ``TC`` per observed pair. The T and N rows are sums of the pair rows by
+    term (the marker term sums to N).
     """
-    w = Window.partitionBy("term")
     null = F.lit(None).cast("string")
-    pair_row = F.struct(
+    pair_rows = pairs.select(
         F.when(F.col("term").isNull(), F.lit("C")).otherwise(F.lit("TC")).alias("kind"),
-        F.col("term").alias("term"),
-        F.col("category").alias("category"),
-        F.col("n_docs").alias("n_docs"),
+        "term",
+        "category",
+        "n_docs",
     )
-    total_row = F.struct(
+    total_rows = term_totals(pairs).select(
         F.when(F.col("term").isNull(), F.lit("N")).otherwise(F.lit("T")).alias("kind"),
-        F.col("term").alias("term"),
+        "term",
         null.alias("category"),
-        F.col("_total").alias("n_docs"),
+        F.col("n_t").alias("n_docs"),
     )
-    with_totals = pairs.withColumn("_total", F.sum("n_docs").over(w)).withColumn("_first", F.min("category").over(w))
-    rows = F.when(F.col("category") == F.col("_first"), F.array(pair_row, total_row)).otherwise(F.array(pair_row))
-    return with_totals.select(F.inline(rows))
+    return pair_rows.unionByName(total_rows)
 
 
 def count_families(docs: DataFrame, stopwords: list[str] | None = None, text_col: str = "text") -> DataFrame:
-    """All four count families in one table: ``kind, term, category, n_docs``."""
-    return count_families_from_pairs(marked_pair_counts(docs, stopwords, text_col))
+    """All four count families in one table: ``kind, term, category, n_docs``.
+
+    The text is tokenised once: the aggregated marker pairs are materialised
+    and both the pair rows and the term sums are read from them.
+    """
+    return count_families_from_pairs(materialize(marked_pair_counts(docs, stopwords, text_col)))
 
 
 def merge_counts(saved: DataFrame, new: DataFrame) -> DataFrame:

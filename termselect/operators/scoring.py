@@ -13,7 +13,7 @@ within each value of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termselect.functions.chisq import chi_square_col, rank_key
@@ -31,11 +31,14 @@ def join_term_counts(pair_counts: DataFrame, term_counts: DataFrame, by: list[st
     )
 
 
-def term_totals_by_window(pair_counts: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """``n_t`` as the sum of ``n_tc`` over the term's pairs (no join)."""
+def attach_term_totals(pair_counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``n_t`` as the sum of ``n_tc`` over the term's pairs, joined back on the term.
+
+    ``pair_counts`` is read twice, so pass a materialised table.
+    """
     by = by or []
-    w = Window.partitionBy(*by, "term")
-    return pair_counts.withColumn("n_t", F.sum("n_tc").over(w))
+    totals = pair_counts.groupBy(*by, "term").agg(F.sum("n_tc").alias("n_t"))
+    return join_term_counts(pair_counts, totals, by)
 
 
 def join_corpus_totals(

@@ -31,7 +31,7 @@ from termselect.operators.scoring import (
     drop_degenerate,
     join_corpus_totals,
     over_represented,
-    term_totals_by_window,
+    attach_term_totals,
 )
 from termselect.operators.text import class_label, labeled_documents
 from termselect.plans.classifier import train_and_evaluate
@@ -212,8 +212,8 @@ def _counted(spark: SparkSession, folder: str, by: list[str] | None = None):
 
 
 def term_count_join(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = C.category_document_frequency(review_terms(spark, folder))
-    return term_totals_by_window(pairs).select("term", "category", "n_tc", "n_t")
+    pairs = materialize(C.category_document_frequency(review_terms(spark, folder)))
+    return attach_term_totals(pairs).select("term", "category", "n_tc", "n_t")
 
 
 def corpus_totals_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.operators.counts import count_families
 from termselect.operators.report import report
-from termselect.operators.scoring import chi_square, join_corpus_totals
+from termselect.operators.scoring import chi_square, join_corpus_totals, join_term_counts
 from termselect.operators.selection import DEFAULT_K, top_terms
 from termselect.sources.report_file import read_report, write_report
 from termselect.sources.review_lines import scan_reviews
@@ -48,15 +48,14 @@ def counts_from_lines(lines: DataFrame, stopwords: list[str] | None, line_col: s
 def scores_from_counts(counts: DataFrame) -> DataFrame:
     """Chi-square scores from a counts table (N, C, T and TC rows).
 
-    n_t comes from the T rows by a window over each term's T and TC rows (one
-    shuffle by term); n_c and n come from the C and N rows, one row per
-    category, joined as a checked broadcast.
+    n_t comes from the T rows by an equi-join on the term (broadcast when
+    adaptive execution measures the T rows small, skew-split otherwise); n_c
+    and n come from the C and N rows, one row per category, joined as a
+    checked broadcast. ``counts`` is a saved table, read once per branch.
     """
-    per_term = counts.filter(F.col("kind").isin("T", "TC"))
-    with_t = per_term.withColumn(
-        "n_t", F.max(F.when(F.col("kind") == "T", F.col("n_docs"))).over(Window.partitionBy("term"))
-    )
-    observed = with_t.filter(F.col("kind") == "TC").select("term", "category", F.col("n_docs").alias("n_tc"), "n_t")
+    pair_rows = counts.filter(F.col("kind") == "TC").select("term", "category", F.col("n_docs").alias("n_tc"))
+    term_rows = counts.filter(F.col("kind") == "T").select("term", F.col("n_docs").alias("n_t"))
+    observed = join_term_counts(pair_rows, term_rows)
     n_docs = counts.filter(F.col("kind") == "N").agg(F.sum("n_docs")).scalar()
     totals = counts.filter(F.col("kind") == "C").select("category", F.col("n_docs").alias("n_c")).withColumn("n", n_docs)
     return chi_square(join_corpus_totals(observed, totals, totals_materialized=True))

@@ -8,14 +8,16 @@ class apart:
    stopwords), exploded with one null marker row per document;
 3. document counts per (term, category), combined map-side; marker rows give
    the category sizes, so the text is read once;
-4. the term's document frequency by a window over the term (marker rows get
-   the corpus size), then materialised to the checkpoint folder;
+4. the pair counts are materialised to the checkpoint folder; the term's
+   document frequency is their sum by term, joined back (marker rows get the
+   corpus size);
 5. category totals broadcast to the observed pairs, chi-square score;
 6. top k per category by exact score, then term.
 
 The physical plan has one scan, a shuffle by (term, category) after partial
-aggregation, a shuffle by term for the window, a broadcast of one row per
-category and a shuffle by category after a partial per-task top-k.
+aggregation, a join by term with the term sums (broadcast when measured
+small, skew-split otherwise), a broadcast of one row per category (counted
+first) and a shuffle by category after a partial per-task top-k.
 """
 
 from __future__ import annotations
@@ -23,29 +25,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.operators.counts import marked_pair_counts, with_term_totals
-from termselect.operators.scoring import chi_square, join_corpus_totals
+from termselect.operators.counts import marked_pair_counts
+from termselect.operators.scoring import attach_term_totals, chi_square, join_corpus_totals
 from termselect.operators.selection import DEFAULT_K, top_terms
 from termselect.operators.text import labeled_documents
 from termselect.plans.materialize import materialize
 
 
 def counted_pairs(docs: DataFrame, stopwords: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
-    """Materialised ``by..., term, category, n_docs, n_t`` (marker rows included)."""
-    by = by or []
-    pairs = marked_pair_counts(docs, stopwords, "text", by)
-    return materialize(with_term_totals(pairs, "n_docs", by))
+    """Materialised ``by..., term, category, n_docs`` (marker rows included)."""
+    return materialize(marked_pair_counts(docs, stopwords, "text", by or []))
 
 
 def split_counted(counted: DataFrame, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(observed pairs ``term, category, n_tc, n_t``, totals ``category, n_c, n``)."""
+    """(observed pairs ``term, category, n_tc, n_t``, totals ``category, n_c, n``).
+
+    ``counted`` is the materialised marker pair table. ``n_t`` is the sum of
+    a term's pair counts, joined back on the term; the totals are the marker
+    rows (one per category) with the corpus size of their group.
+    """
     by = by or []
-    observed = counted.filter(F.col("term").isNotNull()).select(
-        *by, "term", "category", F.col("n_docs").alias("n_tc"), "n_t"
-    )
-    totals = counted.filter(F.col("term").isNull()).select(
-        *by, "category", F.col("n_docs").alias("n_c"), F.col("n_t").alias("n")
-    )
+    pairs = counted.filter(F.col("term").isNotNull()).select(*by, "term", "category", F.col("n_docs").alias("n_tc"))
+    observed = attach_term_totals(pairs, by)
+    sizes = counted.filter(F.col("term").isNull()).select(*by, "category", F.col("n_docs").alias("n_c"))
+    if by:
+        corpus = sizes.groupBy(*by).agg(F.sum("n_c").alias("n"))
+        totals = sizes.join(corpus, by)
+    else:
+        totals = sizes.withColumn("n", sizes.agg(F.sum("n_c")).scalar())
     return observed, totals
 
 
@@ -53,6 +60,8 @@ def score_documents(docs: DataFrame, stopwords: list[str] | None = None, by: lis
     """Chi-square scores of every observed, non-degenerate pair of labelled documents."""
     by = by or []
     observed, totals = split_counted(counted_pairs(docs, stopwords, by), by)
+    # The totals come straight from the materialised pairs: counting them for
+    # the broadcast check reads that table, not the text.
     joined = join_corpus_totals(observed, totals, by, totals_materialized=True)
     return chi_square(joined, by, keep_counts=keep_counts)
 
