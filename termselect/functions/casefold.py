@@ -102,11 +102,6 @@ def fold_case_col(col: Column | str) -> Column:
     )
 
 
-def fold_case_py(text: str | None) -> str | None:
-    """Reference behaviour in plain Python, for tests and small helpers."""
-    return None if text is None else text.casefold()
-
-
 def white_space_class() -> str:
     """Java regex class of Unicode white space, as Python's ``str.isspace``.
 

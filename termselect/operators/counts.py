@@ -99,23 +99,6 @@ def term_totals(pairs: DataFrame, count_col: str = "n_docs", by: list[str] | Non
     return pairs.groupBy(*by, "term").agg(F.sum(count_col).alias("n_t"))
 
 
-def with_term_totals(pairs: DataFrame, count_col: str = "n_docs", by: list[str] | None = None) -> DataFrame:
-    """Add ``n_t`` to every pair by joining the term totals back on the term.
-
-    The join is null-safe, so marker rows (null term) get the corpus size. It
-    is an equi-join on the term: Spark broadcasts the totals when adaptive
-    execution measures them small, and otherwise splits a term with very many
-    categories over several tasks (adaptive skew-join handling), which a
-    window over the term could not do. ``pairs`` is read twice, so callers
-    pass a materialised table.
-    """
-    by = by or []
-    keys = [*by, "term"]
-    totals = term_totals(pairs, count_col, by).select(*[F.col(k).alias(f"_k_{k}") for k in keys], "n_t")
-    cond = [pairs[k].eqNullSafe(totals[f"_k_{k}"]) for k in keys]
-    return pairs.join(totals, cond, "inner").select(*pairs.columns, "n_t")
-
-
 def count_families_from_pairs(pairs: DataFrame) -> DataFrame:
     """The counts table from (materialised) marker pair counts.
 

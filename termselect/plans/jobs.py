@@ -17,9 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termselect.functions.casefold import fold_case_col
 from termselect.functions.chisq import p_value_col
-from termselect.functions.tokens import long_enough, raw_tokens, term_set, without_stopwords
+from termselect.functions.tokens import term_set
 from termselect.operators import approx as A
 from termselect.operators import counts as C
 from termselect.operators import selection as S
@@ -33,6 +32,7 @@ from termselect.operators.scoring import (
     over_represented,
     attach_term_totals,
 )
+from termselect.operators import text as T
 from termselect.operators.text import class_label, labeled_documents
 from termselect.plans.classifier import train_and_evaluate
 from termselect.plans.materialize import materialize, scratch_path, spread
@@ -119,34 +119,31 @@ def repeated_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_fold_text(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews(spark, folder).select("review_id", fold_case_col("review_text").alias("text"))
+    return T.fold_case(reviews(spark, folder).select("review_id", "review_text"), "review_text", "text").select(
+        "review_id", "text"
+    )
 
 
 def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews(spark, folder).select("review_id", raw_tokens("review_text").alias("tokens"))
+    return T.tokenize(reviews(spark, folder).select("review_id", "review_text"), "review_text").select(
+        "review_id", "tokens"
+    )
 
 
 def drop_short_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews(spark, folder).select("review_id", long_enough(raw_tokens("review_text")).alias("tokens"))
+    return T.drop_short_tokens(tokenize_reviews(spark, folder))
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
-    words = stopwords(spark, folder)
-    return reviews(spark, folder).select(
-        "review_id", without_stopwords(long_enough(raw_tokens("review_text")), words).alias("tokens")
-    )
+    return T.remove_stopwords(drop_short_tokens(spark, folder), stopwords(spark, folder))
 
 
 def distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    words = stopwords(spark, folder)
-    return reviews(spark, folder).select("review_id", term_set("review_text", words).alias("tokens"))
+    return T.distinct_tokens(remove_stopwords(spark, folder))
 
 
 def preprocess_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    words = stopwords(spark, folder)
-    return labeled(spark, folder, keep=["review_id"]).select(
-        "review_id", "category", term_set("text", words).alias("tokens")
-    )
+    return T.preprocess(labeled(spark, folder, keep=["review_id"]), stopwords(spark, folder))
 
 
 def review_postings(spark: SparkSession, folder: str) -> DataFrame:

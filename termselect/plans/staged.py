@@ -36,9 +36,6 @@ from termselect.sources.stages import (
     save_stage,
 )
 
-STAGES = ("counts", "scores", "top", "report")
-
-
 def counts_from_lines(lines: DataFrame, stopwords: list[str] | None, line_col: str = "line") -> DataFrame:
     """Counts table of the strictly parsed review lines (one scan of the input)."""
     docs = scan_reviews(lines, line_col, keep_columns=[])

@@ -32,20 +32,6 @@ from termselect.functions.tokens import strip_white_space
 
 DEFAULT_CATEGORY = "Unknown"
 
-# Member names of a review record in the raw files, and the typed columns they fill.
-RECORD_MEMBERS = {
-    "reviewerID": "reviewer_id",
-    "asin": "asin",
-    "reviewerName": "reviewer_name",
-    "helpful": "helpful",
-    "reviewText": "review_text",
-    "overall": "overall",
-    "summary": "summary",
-    "unixReviewTime": "unix_review_time",
-    "reviewTime": "review_time",
-    "category": "category",
-}
-
 # Schema of the members used for term selection. Non-string values of a
 # string member come back as their JSON text.
 SCAN_SCHEMA = T.ArrayType(
@@ -89,9 +75,6 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
-REASONS = ("blank", "invalid_json", "not_object", "empty_object")
-
-
 def read_review_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw lines of JSON-lines files: ``file_name``, ``line``.
 

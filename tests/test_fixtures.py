@@ -224,3 +224,16 @@ def test_renaming_columns_and_repartitioning_do_not_change_the_result(spark):
     renamed = base.withColumnRenamed("review_text", "body").withColumnRenamed("category", "label").repartition(5)
     b = {tuple(r) for r in select_terms(renamed, "body", "label", ["the"]).collect()}
     assert a == b
+
+
+def test_review_files_are_read_strictly(spark, scratch):
+    from termselect.sources.review_lines import read_review_files
+
+    path = f"{scratch}/reviews.json"
+    # Lines made up for the test, with CRLF endings and one broken line.
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('{"category": "Books", "reviewText": "Caf\\u00e9 au lait"}\r\n')
+        fh.write("{broken\r\n")
+        fh.write('  {"reviewText": "no label"}  \n')
+    rows = sorted((r.category, r.text) for r in scan_reviews(read_review_files(spark, path), keep_columns=[]).collect())
+    assert rows == [("Books", "Café au lait"), ("Unknown", "no label")]
