@@ -39,13 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: write the rows to the checkpoint folder and cut lineage.
+    """Write the rows as a Parquet table in the checkpoint folder and read it back.
 
-    The output keeps the input's partitioning, so a later window or
-    aggregation on the same keys needs no further shuffle.
+    This cuts the lineage like a reliable checkpoint (a lost executor never
+    recomputes the upstream stages), and Parquet keeps the intermediate table
+    columnar and compressed. It is read back with the schema it was written
+    with, never an inferred one. Each call writes a new folder; tables are
+    not deleted by the library (the checkpoint folder's retention applies).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
