@@ -91,3 +91,20 @@ def postings(docs: DataFrame, tokens_col: str = "tokens", out: str = "term") ->
     """One row per document and distinct term; documents without terms vanish."""
     others = [c for c in docs.columns if c != tokens_col]
     return docs.select(*others, F.explode(tokens_col).alias(out))
+
+
+def preview(
+    docs: DataFrame,
+    order_by: list[str],
+    n: int = 3,
+    stopwords: list[str] | None = None,
+    text_col: str = "text",
+) -> DataFrame:
+    """The first ``n`` documents in ``order_by`` order, with their terms.
+
+    Spark plans ``orderBy(...).limit(n)`` as a per-task top-n followed by a
+    merge of at most n rows per task, so the preview never sorts the corpus.
+    ``n = 0`` gives no rows.
+    """
+    first = docs.orderBy(*order_by).limit(max(n, 0))
+    return preprocess(first, stopwords, text_col)

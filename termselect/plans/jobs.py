@@ -147,7 +147,7 @@ def preprocess_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return preprocess_reviews(spark, folder).select("review_id", "category", F.explode("tokens").alias("term"))
+    return T.postings(preprocess_reviews(spark, folder))
 
 
 def stopword_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,8 +428,8 @@ def review_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def preview_reviews(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The first n kept records in file order, preprocessed."""
     kept = scan_reviews(review_lines(spark, folder), keep_columns=["line_id", "file_name", "line_no"])
-    first = kept.orderBy("file_name", "line_no").limit(n) if n > 0 else kept.limit(0)
-    return first.select("line_id", "category", term_set("text", stopwords(spark, folder)).alias("tokens"))
+    first = T.preview(kept, ["file_name", "line_no"], n, stopwords(spark, folder))
+    return first.select("line_id", "category", "tokens")
 
 
 def _job(spark: SparkSession, folder: str) -> tuple[StageFolders, DataFrame, list[str]]:

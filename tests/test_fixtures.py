@@ -237,3 +237,27 @@ def test_review_files_are_read_strictly(spark, scratch):
         fh.write('  {"reviewText": "no label"}  \n')
     rows = sorted((r.category, r.text) for r in scan_reviews(read_review_files(spark, path), keep_columns=[]).collect())
     assert rows == [("Books", "Café au lait"), ("Unknown", "no label")]
+
+
+def test_rank_key_orders_exactly(spark):
+    """Equal exact scores from different counts tie; close but different ones do not."""
+    from fractions import Fraction
+
+    from termselect.functions.chisq import rank_key
+
+    n, n_c = 1_000_003, 333_334
+    rows = [(n_tc, n_t) for n_t in (1000, 2000, 4000, 999_000) for n_tc in (1, 500, 1000, min(n_t, 333_334))]
+    df = spark.createDataFrame([(a, t, n_c, n) for a, t in rows], "n_tc long, n_t long, n_c long, n long")
+    got = df.select("n_tc", "n_t", rank_key("n_tc", "n_t", "n_c", "n").alias("k")).collect()
+
+    def exact(a, t):
+        return Fraction((n * a - t * n_c) ** 2, t * (n - t))
+
+    keys = {(r.n_tc, r.n_t): (r.k.whole, r.k.frac) for r in got}
+    for x in keys:
+        for y in keys:
+            ex, ey = exact(*x), exact(*y)
+            if ex == ey:
+                assert keys[x] == keys[y]
+            elif abs(ex - ey) > Fraction(1, 10**17):
+                assert (keys[x] > keys[y]) == (ex > ey)
