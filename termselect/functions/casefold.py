@@ -10,7 +10,8 @@ generated code, with no Python in the hot path:
 1. ``lower`` handles almost every character (and ASCII takes a fast path);
 2. one ``translate`` applies every one-to-one folding mapping to what is left;
 3. a short chain of ``replace`` calls applies the one-to-many mappings
-   (``ß`` to ``ss``, ``ﬁ`` to ``fi`` and so on), only on rows that hold one.
+   (``ß`` to ``ss``, ``ﬁ`` to ``fi`` and so on), only on rows that hold one,
+   found by one scan of the raw text for a small character class.
 
 The tables are derived at import time from Python's ``str.casefold``, which
 implements the same Unicode case folding, so nothing is hand-copied. Folding a
@@ -51,13 +52,17 @@ def folding_tables() -> tuple[dict[str, str], dict[str, str]]:
     return single, multi
 
 
-def _char_class(chars) -> str:
-    """A Java regex character class of the given characters, as ranges."""
+def _char_class(chars, merge_gap: int = 1) -> str:
+    """A Java regex character class of the given characters, as ranges.
+
+    Code points less than ``merge_gap`` apart share one range, which gives a
+    superset with fewer ranges (each range is one test per character).
+    """
     cps = sorted(ord(c) for c in chars)
     parts = []
     start = prev = cps[0]
     for cp in cps[1:] + [None]:
-        if cp is not None and cp == prev + 1:
+        if cp is not None and cp - prev <= merge_gap:
             prev = cp
             continue
         parts.append(f"\\x{{{start:X}}}" if start == prev else f"\\x{{{start:X}}}-\\x{{{prev:X}}}")
@@ -77,29 +82,25 @@ def _plan():
     # keeps the chain of replacements, and the generated code, short.
     present = [k for k in multi if k.lower() == k]
     multi_items = sorted((k, multi[k]) for k in present)
-    return src, dst, multi_items, _char_class(present)
-
-
-_NON_ASCII = r"[^\x00-\x7F]"
+    # The guard looks at the raw text, which holds either a key or a
+    # character that lower-cases to one. A covering superset with a handful
+    # of ranges keeps the scan cheap; the replacements do the exact work.
+    raw = set(multi) | {ch for ch in _code_points() if len(ch.lower()) == 1 and ch.lower() in multi}
+    return src, dst, multi_items, _char_class(raw, merge_gap=256)
 
 
 def fold_case_col(col: Column | str) -> Column:
     """Full Unicode case folding of a string column; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    src, dst, multi_items, multi_class = _plan()
-    lowered = F.lower(c)
-    translated = F.translate(lowered, src, dst)
-    expanded = translated
+    src, dst, multi_items, raw_multi_class = _plan()
+    folded = F.translate(F.lower(c), src, dst)
+    expanded = folded
     for key, value in multi_items:
         expanded = F.replace(expanded, F.lit(key), F.lit(value))
-    # Most rows are ASCII: they need only ``lower``.  Rows with other
-    # characters get the one-to-one map; the few holding a one-to-many
-    # character also get the replace chain.
-    return (
-        F.when(~c.rlike(_NON_ASCII), lowered)
-        .when(translated.rlike(multi_class), expanded)
-        .otherwise(translated)
-    )
+    # Only rows holding a character with a one-to-many folding need the chain
+    # of replacements. The test reads the raw text, so the one-to-one fold is
+    # computed once per row, in whichever branch is taken.
+    return F.when(c.rlike(raw_multi_class), expanded).otherwise(folded)
 
 
 def white_space_class() -> str:
