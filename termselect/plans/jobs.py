@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termselect.functions.chisq import p_value_col
@@ -78,10 +78,12 @@ def stopword_list_table(spark: SparkSession, folder: str, list_name: str = "stan
 
 
 def stopwords(spark: SparkSession, folder: str, list_name: str = "standard") -> list[str]:
+    """The named stopword list as a bounded Python list, for use as a literal set."""
     return stopword_values(stopword_list_table(spark, folder, list_name))
 
 
 def reviews(spark: SparkSession, folder: str, for_text: bool = True) -> DataFrame:
+    """The reviews table (spread over the cores when its text will be processed)."""
     return table(spark, folder, "reviews", for_text)
 
 
@@ -99,6 +101,7 @@ def review_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labeled_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's id, class label and text, with the defaults for missing or padded values."""
     return labeled(spark, folder, keep=["review_id"], for_text=False)
 
 
@@ -119,38 +122,46 @@ def repeated_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_fold_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's text with full Unicode case folding."""
     return T.fold_case(reviews(spark, folder).select("review_id", "review_text"), "review_text", "text").select(
         "review_id", "text"
     )
 
 
 def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's raw tokens: folded text cut at separators, repeats kept."""
     return T.tokenize(reviews(spark, folder).select("review_id", "review_text"), "review_text").select(
         "review_id", "tokens"
     )
 
 
 def drop_short_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tokens without the one-character ones."""
     return T.drop_short_tokens(tokenize_reviews(spark, folder))
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens without the standard stopwords, order and repeats kept."""
     return T.remove_stopwords(drop_short_tokens(spark, folder), stopwords(spark, folder))
 
 
 def distinct_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review's tokens once, in order of first occurrence."""
     return T.distinct_tokens(remove_stopwords(spark, folder))
 
 
 def preprocess_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's class label and its terms, in first-seen order."""
     return T.preprocess(labeled(spark, folder, keep=["review_id"]), stopwords(spark, folder))
 
 
 def review_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per review and distinct term, with the review's label."""
     return T.postings(preprocess_reviews(spark, folder))
 
 
 def stopword_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard stopword list: trimmed, folded, distinct words."""
     return stopword_list_table(spark, folder, "standard")
 
 
@@ -158,30 +169,37 @@ def stopword_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of reviews, term-free and repeated ones included."""
     return C.corpus_size(reviews(spark, folder, for_text=False))
 
 
 def category_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per class label."""
     return C.category_sizes(labeled(spark, folder, for_text=False))
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per class label, with the corpus size on every row."""
     return C.corpus_totals(labeled(spark, folder, for_text=False))
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """For every term, the reviews containing it."""
     return C.document_frequency(review_terms(spark, folder))
 
 
 def category_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """For every observed term and category, the reviews of the category containing it."""
     return C.category_document_frequency(review_terms(spark, folder))
 
 
 def count_families(spark: SparkSession, folder: str) -> DataFrame:
+    """All four document counts (N, per category, per term, per pair) in one table."""
     return C.count_families(labeled(spark, folder), stopwords(spark, folder))
 
 
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct terms per category and in the whole corpus."""
     docs = labeled(spark, folder)
     terms = C.document_terms(docs, stopwords(spark, folder))
     return C.vocabulary_size(terms, C.category_sizes(labeled(spark, folder, for_text=False)))
@@ -193,8 +211,7 @@ def frequent_terms(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     df = C.document_frequency(C.document_terms(docs, []))
     top = df.orderBy(F.col("n_t").desc(), F.col("term").asc()).limit(n)
     total = C.corpus_size(reviews(spark, folder, for_text=False)).scalar()
-    from pyspark.sql import Window
-
+    # A window over the n kept rows only (after the global top-n).
     w = Window.orderBy(F.col("n_t").desc(), F.col("term").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "term", "n_t", (F.col("n_t") / total).alias("share")
@@ -204,25 +221,29 @@ def frequent_terms(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 # ---------------------------------------------------------------- joins and scores
 
 
-def _counted(spark: SparkSession, folder: str, by: list[str] | None = None):
+def _counted(spark: SparkSession, folder: str):
     return split_counted(counted_pairs(labeled(spark, folder), stopwords(spark, folder)))
 
 
 def term_count_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observed pair with its term's document frequency."""
     pairs = materialize(C.category_document_frequency(review_terms(spark, folder)))
     return attach_term_totals(pairs).select("term", "category", "n_tc", "n_t")
 
 
 def corpus_totals_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observed pair with its four counts (degenerate pairs included)."""
     observed, totals = _counted(spark, folder)
     return join_corpus_totals(observed, totals)
 
 
 def degenerate_pair_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed pairs whose 2x2 table can be scored."""
     return drop_degenerate(corpus_totals_join(spark, folder))
 
 
 def contingency_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2x2 table of document counts of every observed pair."""
     return contingency(corpus_totals_join(spark, folder))
 
 
@@ -231,24 +252,29 @@ def _scores(spark: SparkSession, folder: str, keep_counts: bool = False) -> Data
 
 
 def chi_square_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chi-square score of every observed, scorable pair."""
     return _scores(spark, folder).select("category", "term", "chi2")
 
 
 def term_p_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every score with its p-value under independence (one degree of freedom)."""
     return _scores(spark, folder).select("category", "term", "chi2", p_value_col("chi2").alias("p_value"))
 
 
 def top_terms_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The 75 best terms of each category, by exact score then term."""
     return S.top_terms(_scores(spark, folder), K)
 
 
 def positive_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 75 best terms of each category among those over-represented in it."""
     return S.top_terms(over_represented(_scores(spark, folder, keep_counts=True)), K)
 
 
 def term_selection_from_reviews(
     spark: SparkSession, folder: str, text_col: str = "review_text", category_col: str = "category", k: int = K
 ) -> DataFrame:
+    """Term selection on the reviews with chosen text and class columns."""
     return select_terms(reviews(spark, folder), text_col, category_col, stopwords(spark, folder), k)
 
 
@@ -260,26 +286,32 @@ def _top(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct selected terms of all categories."""
     return S.dictionary(_top(spark, folder))
 
 
 def category_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's report line."""
     return _category_lines(_top(spark, folder))
 
 
 def full_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report lines: categories in code-point order, then the dictionary."""
     return _report(_top(spark, folder))
 
 
 def shared_dictionary_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected terms shared by two or more categories."""
     return S.shared_terms(_top(spark, folder))
 
 
 def category_pair_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared selected terms and Jaccard index of every pair of categories."""
     return S.category_pair_overlap(_top(spark, folder))
 
 
 def dictionary_category_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of every category containing every dictionary term, zeros included."""
     docs = labeled(spark, folder)
     counted = counted_pairs(docs, stopwords(spark, folder))
     observed, totals = split_counted(counted)
@@ -288,10 +320,12 @@ def dictionary_category_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dictionary_size_budget(spark: SparkSession, folder: str, budget: int = 1000) -> DataFrame:
+    """The largest per-category cut whose dictionary stays within the budget."""
     return S.dictionary_size_budget(materialize(_scores(spark, folder)), budget)
 
 
 def report_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The report written as one text file and read back."""
     out = scratch_path(spark, "report")
     write_report(_report(_top(spark, folder)), out)
     return read_report(spark, out)
@@ -306,10 +340,12 @@ def _year(col: str = "unix_review_time"):
 
 
 def rating_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that best tell the star ratings apart."""
     overall = F.col("overall")
+    whole = ~F.isnan(overall) & (F.abs(overall) < F.lit(1e18)) & (overall == F.floor(overall))
     rating = (
         F.when(overall.isNull(), F.lit(None).cast("string"))
-        .when(overall == F.floor(overall), F.floor(overall).cast("long").cast("string"))
+        .when(whole, F.floor(overall).cast("long").cast("string"))
         .otherwise(overall.cast("string"))
     )
     df = reviews(spark, folder).withColumn("rating", rating)
@@ -351,10 +387,12 @@ def product_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Term selection on review titles instead of bodies."""
     return select_terms(reviews(spark, folder), "summary", "category", stopwords(spark, folder), K)
 
 
 def yearly_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent term selections for each review year."""
     df = reviews(spark, folder).withColumn("year", _year())
     return select_terms(df, "review_text", "category", stopwords(spark, folder), K, by=["year"]).select(
         "year", "category", "term", "chi2", "rank"
@@ -362,16 +400,19 @@ def yearly_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Term selection counting each re-delivered review once."""
     df = reviews(spark, folder).dropDuplicates(["review_id"])
     return select_terms(df, "review_text", "category", stopwords(spark, folder), K)
 
 
 def sampled_term_selection(spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 7) -> DataFrame:
+    """Term selection on a random sample of reviews, for fast exploration."""
     df = reviews(spark, folder).sample(fraction=fraction, seed=seed)
     return select_terms(df, "review_text", "category", stopwords(spark, folder), K)
 
 
 def dictionary_drift(spark: SparkSession, folder: str, before: int = 2012, after: int = 2013) -> DataFrame:
+    """Dictionary terms that entered or left between two review years."""
     df = reviews(spark, folder).withColumn("year", _year()).filter(F.col("year").isin(before, after))
     top = materialize(select_terms(df, "review_text", "category", stopwords(spark, folder), K, by=["year"]))
     return S.dictionary_drift(top.filter(F.col("year") == before), top.filter(F.col("year") == after))
@@ -382,14 +423,17 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms that best tell the languages of the document collection apart."""
     return select_terms(_documents(spark, folder), "text", "lang", [], K)
 
 
 def source_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms that best tell the sources of the document collection apart."""
     return select_terms(_documents(spark, folder), "text", "source", [], K)
 
 
 def quality_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-class selection: terms that separate high- and low-quality documents."""
     docs = _documents(spark, folder).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id", "inner")
     docs = docs.withColumn("quality_class", F.col("quality").cast("string"))
     return select_terms(docs, "text", "quality_class", [], K)
@@ -399,18 +443,22 @@ def quality_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw review lines (spread over the cores for parsing)."""
     return table(spark, folder, "review_lines")
 
 
 def review_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Strictly parsed review records of the raw lines: id, label, text."""
     return scan_reviews(review_lines(spark, folder), keep_columns=["line_id"])
 
 
 def review_scan_keep_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """As review_scan, keeping empty objects and using '' for a missing label."""
     return scan_reviews(review_lines(spark, folder), keep_columns=["line_id"], keep_empty=True)
 
 
 def review_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Skipped raw lines with their reason, written to their own table."""
     out = scratch_path(spark, "quarantine")
     quarantine_review_lines(review_lines(spark, folder), keep_columns=["line_id", "file_name", "line_no"]).write.parquet(out)
     return spark.read.parquet(out)
@@ -437,17 +485,20 @@ def _job(spark: SparkSession, folder: str) -> tuple[StageFolders, DataFrame, lis
 
 
 def count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage 1 of the job: count the raw lines in one scan and save the counts table."""
     folders, lines, words = _job(spark, folder)
     return count_stage(spark, lines, words, folders)
 
 
 def chi_square_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage 2: score from the saved counts table and save the scores."""
     folders, lines, words = _job(spark, folder)
     count_stage(spark, lines, words, folders)
     return score_stage(spark, folders).select("category", "term", "chi2")
 
 
 def top_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage 3: the 75 best terms per category from the saved scores."""
     folders, lines, words = _job(spark, folder)
     count_stage(spark, lines, words, folders)
     score_stage(spark, folders)
@@ -455,6 +506,7 @@ def top_terms_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage 4: the report file written from the saved top-k table, read back."""
     folders, lines, words = _job(spark, folder)
     count_stage(spark, lines, words, folders)
     score_stage(spark, folders)
@@ -463,6 +515,7 @@ def report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_selection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from raw lines and stopwords to the report file."""
     folders, lines, words = _job(spark, folder)
     return run_term_selection(spark, lines, words, folders.root, K)
 
@@ -501,6 +554,7 @@ def merge_into_saved_counts(spark: SparkSession, counts_dir: str, new_counts: Da
 
 
 def count_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of a first batch saved, then a new batch merged into them."""
     old, new = _batches(spark, folder)
     words = stopwords(spark, folder)
     counts_dir = scratch_path(spark, "counts")
@@ -509,6 +563,7 @@ def count_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Top terms rescored from merged counts, without recounting old reviews."""
     merged = count_merge(spark, folder)
     return S.top_terms(scores_from_counts(merged), K)
 
@@ -517,17 +572,20 @@ def incremental_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Document frequencies from a count-min sketch (never below the truth)."""
     words = stopwords(spark, folder)
     return A.approx_document_frequency(labeled(spark, folder).select(term_set("text", words).alias("tokens")))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct terms per category estimated with HyperLogLog."""
     docs = labeled(spark, folder)
     sizes = C.category_sizes(labeled(spark, folder, for_text=False))
     return A.approx_vocabulary_size(C.document_terms(docs, stopwords(spark, folder)), sizes)
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Top terms per category scored from count-min estimates."""
     docs = labeled(spark, folder)
     totals = C.corpus_totals(labeled(spark, folder, for_text=False))
     scores = A.approx_pair_scores(C.document_terms(docs, stopwords(spark, folder)), totals)
@@ -535,4 +593,5 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of naive Bayes on the selected dictionary terms."""
     return train_and_evaluate(reviews(spark, folder), stopwords=stopwords(spark, folder))
