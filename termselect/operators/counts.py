@@ -34,14 +34,16 @@ def document_terms(
     marker: bool = False,
     min_length: int = MIN_TERM_LENGTH,
     by: list[str] | None = None,
+    tokens_col: str | None = None,
 ) -> DataFrame:
     """(``by...``, category, term) per document and distinct term.
 
     Tokens are made distinct first, then exploded, then tested by a plain
     filter, so the per-token work stays in generated code. With ``marker``
-    every document also yields one row with a null term.
+    every document also yields one row with a null term. ``tokens_col`` names
+    an array column of already computed terms to use instead of the text.
     """
-    distinct = F.array_distinct(raw_tokens(text_col))
+    distinct = F.array_distinct(F.col(tokens_col) if tokens_col else raw_tokens(text_col))
     if marker:
         distinct = F.concat(distinct, F.array(F.lit(None).cast("string")))
     exploded = docs.select(*(by or []), F.col(category_col).alias("category"), F.explode(distinct).alias("term"))
@@ -81,11 +83,15 @@ def corpus_totals(docs: DataFrame, category_col: str = "category") -> DataFrame:
 
 
 def marked_pair_counts(
-    docs: DataFrame, stopwords: list[str] | None = None, text_col: str = "text", by: list[str] | None = None
+    docs: DataFrame,
+    stopwords: list[str] | None = None,
+    text_col: str = "text",
+    by: list[str] | None = None,
+    tokens_col: str | None = None,
 ) -> DataFrame:
     """``by..., term, category, n_docs`` with marker rows (null term, n_docs = n_c)."""
     by = by or []
-    terms = document_terms(docs, stopwords, text_col, marker=True, by=by)
+    terms = document_terms(docs, stopwords, text_col, marker=True, by=by, tokens_col=tokens_col)
     return terms.groupBy(*by, "term", "category").agg(F.count(F.lit(1)).alias("n_docs"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termselect.operators.scoring import KEY_FRAC, KEY_WHOLE
-from termselect.plans.materialize import MAX_BROADCAST_ROWS, materialize
+from termselect.plans.materialize import materialize
 
 DEFAULT_K = 75
 
@@ -111,7 +111,7 @@ def category_pair_overlap(top: DataFrame, max_categories: int = 10_000) -> DataF
 
 
 def dictionary_category_profile(
-    top: DataFrame, pair_counts: DataFrame, sizes: DataFrame, max_categories: int = MAX_BROADCAST_ROWS
+    top: DataFrame, pair_counts: DataFrame, sizes: DataFrame, max_categories: int = 10_000
 ) -> DataFrame:
     """Documents of every category containing every dictionary term, zeros included.
 

@@ -400,9 +400,18 @@ def yearly_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_term_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Term selection counting each re-delivered review once."""
-    df = reviews(spark, folder).dropDuplicates(["review_id"])
-    return select_terms(df, "review_text", "category", stopwords(spark, folder), K)
+    """Term selection counting each re-delivered review once.
+
+    Copies share their id and are identical, so each review is reduced to its
+    label and term set first and the copies are dropped afterwards: the
+    shuffle by review id carries term sets, not the raw text.
+    """
+    words = stopwords(spark, folder)
+    docs = labeled(spark, folder, keep=["review_id"]).select(
+        "review_id", "category", term_set("text", words).alias("terms")
+    )
+    unique = docs.dropDuplicates(["review_id"])
+    return S.top_terms(score_documents(unique, words, tokens_col="terms"), K)
 
 
 def sampled_term_selection(spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 7) -> DataFrame:

@@ -32,9 +32,14 @@ from termselect.operators.text import labeled_documents
 from termselect.plans.materialize import materialize
 
 
-def counted_pairs(docs: DataFrame, stopwords: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
-    """Materialised ``by..., term, category, n_docs`` (marker rows included)."""
-    return materialize(marked_pair_counts(docs, stopwords, "text", by or []))
+def counted_pairs(
+    docs: DataFrame, stopwords: list[str] | None = None, by: list[str] | None = None, tokens_col: str | None = None
+) -> DataFrame:
+    """Materialised ``by..., term, category, n_docs`` (marker rows included).
+
+    Documents carry their text in ``text``, or their terms in ``tokens_col``.
+    """
+    return materialize(marked_pair_counts(docs, stopwords, "text", by or [], tokens_col))
 
 
 def split_counted(counted: DataFrame, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -56,10 +61,16 @@ def split_counted(counted: DataFrame, by: list[str] | None = None) -> tuple[Data
     return observed, totals
 
 
-def score_documents(docs: DataFrame, stopwords: list[str] | None = None, by: list[str] | None = None, keep_counts: bool = False) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    stopwords: list[str] | None = None,
+    by: list[str] | None = None,
+    keep_counts: bool = False,
+    tokens_col: str | None = None,
+) -> DataFrame:
     """Chi-square scores of every observed, non-degenerate pair of labelled documents."""
     by = by or []
-    observed, totals = split_counted(counted_pairs(docs, stopwords, by), by)
+    observed, totals = split_counted(counted_pairs(docs, stopwords, by, tokens_col), by)
     # The totals come straight from the materialised pairs: counting them for
     # the broadcast check reads that table, not the text.
     joined = join_corpus_totals(observed, totals, by, totals_materialized=True)
