@@ -442,10 +442,16 @@ def source_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_term_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Two-class selection: terms that separate high- and low-quality documents."""
-    docs = _documents(spark, folder).join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id", "inner")
-    docs = docs.withColumn("quality_class", F.col("quality").cast("string"))
-    return select_terms(docs, "text", "quality_class", [], K)
+    """Two-class selection: terms that separate high- and low-quality documents.
+
+    Documents are reduced to their term sets before the join with the labels,
+    so the join moves term sets rather than raw text; it keeps only labelled
+    documents.
+    """
+    docs = _documents(spark, folder).select("doc_id", term_set("text", []).alias("terms"))
+    labels = table(spark, folder, "labels").select("doc_id", class_label(F.col("quality").cast("string")).alias("category"))
+    labelled = docs.join(labels, "doc_id", "inner")
+    return S.top_terms(score_documents(labelled, [], tokens_col="terms"), K)
 
 
 # ---------------------------------------------------------------- raw lines and stages
