@@ -77,9 +77,29 @@ def stopword_list_table(spark: SparkSession, folder: str, list_name: str = "stan
     return stopword_table(lines, "line")
 
 
+_STOPWORD_CACHE: dict[tuple, list[str]] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> tuple:
+    """(modification time, size) of a table's files, to tell versions apart."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return fs.getFileStatus(p).getModificationTime(), summary.getLength(), summary.getFileCount()
+
+
 def stopwords(spark: SparkSession, folder: str, list_name: str = "standard") -> list[str]:
-    """The named stopword list as a bounded Python list, for use as a literal set."""
-    return stopword_values(stopword_list_table(spark, folder, list_name))
+    """The named stopword list as a bounded Python list, for use as a literal set.
+
+    The list is read once per version of the stopword table (same path,
+    modification time and size) and kept for later jobs of the session.
+    """
+    path = f"{folder.rstrip('/')}/stopword_lines.parquet"
+    key = (path, list_name, *_table_version(spark, path))
+    if key not in _STOPWORD_CACHE:
+        _STOPWORD_CACHE[key] = stopword_values(stopword_list_table(spark, folder, list_name))
+    return list(_STOPWORD_CACHE[key])
 
 
 def reviews(spark: SparkSession, folder: str, for_text: bool = True) -> DataFrame:
