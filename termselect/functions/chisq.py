@@ -16,10 +16,10 @@ Ranking must judge ties on exact values, and the double may differ in its last
 bit between two pairs whose exact scores are equal. Within one category N and
 n_c are fixed, so the order of scores is the order of the rational
 (N n_tc - n_t n_c)^2 / (n_t (N - n_t)). ``rank_key`` gives that rational as its
-integer part and 18 exact decimal digits of its fraction, in DECIMAL(38, 0)
+integer part and 36 exact decimal digits of its fraction, in DECIMAL(38, 0)
 arithmetic; distinct values with these denominators differ by more than
-1e-18 for corpora of up to about 60,000 documents, and beyond that only
-values closer than 1e-18 could compare equal.
+1e-36 for corpora of up to about two billion documents, so the key orders
+them exactly.
 """
 
 from __future__ import annotations
@@ -53,19 +53,24 @@ def rank_key(n_tc, n_t, n_c, n) -> Column:
     """Exact ordering key of the score within one category (larger is better).
 
     A struct of the integer part of (N n_tc - n_t n_c)^2 / (n_t (N - n_t)) and
-    the first 18 decimal digits of its fraction, both exact. The divisions
-    below divide exactly (the remainder is subtracted first), so DECIMAL
-    scale limits never round them.
+    the first 36 decimal digits of its fraction (two blocks of 18), all
+    exact. The divisions below divide exactly (the remainder is subtracted
+    first), so DECIMAL scale limits never round them.
     """
     n_tc, n_t, n_c, n = map(_c, (n_tc, n_t, n_c, n))
     delta = (n * n_tc - n_t * n_c).cast(_DEC)
     num = delta * delta
     den = (n_t * (n - n_t)).cast(_DEC)
-    rem = F.pmod(num, den)
-    whole = ((num - rem) / den).cast(_DEC)
-    scaled = (rem * F.lit(10**18).cast(_DEC)).cast(_DEC)
-    frac = ((scaled - F.pmod(scaled, den)) / den).cast("long")
-    return F.struct(whole.alias("whole"), frac.alias("frac"))
+    block = F.lit(10**18).cast(_DEC)
+
+    def exact_div(x):
+        rem = F.pmod(x, den)
+        return ((x - rem) / den).cast(_DEC), rem
+
+    whole, rem = exact_div(num)
+    frac, rem2 = exact_div((rem * block).cast(_DEC))
+    frac2, _ = exact_div((rem2 * block).cast(_DEC))
+    return F.struct(whole.alias("whole"), frac.cast("long").alias("frac"), frac2.cast("long").alias("frac2"))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -21,6 +21,7 @@ from termselect.plans.materialize import broadcast_if_small
 
 KEY_WHOLE = "score_whole"
 KEY_FRAC = "score_frac"
+KEY_FRAC2 = "score_frac2"
 
 
 def join_term_counts(pair_counts: DataFrame, term_counts: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def contingency(joined: DataFrame, by: list[str] | None = None) -> DataFrame:
 def chi_square(joined: DataFrame, by: list[str] | None = None, keep_counts: bool = False) -> DataFrame:
     """Score every non-degenerate pair: ``category, term, chi2`` plus the exact rank key.
 
-    The key columns (``score_whole``, ``score_frac``) order scores exactly
+    The key columns (``score_whole``, ``score_frac``, ``score_frac2``) order scores exactly
     within a category; ``top_terms`` uses them to judge ties.
     """
     by = by or []
@@ -93,7 +94,7 @@ def chi_square(joined: DataFrame, by: list[str] | None = None, keep_counts: bool
         chi_square_col("n_tc", "n_t", "n_c", "n").alias("chi2"),
     ]
     key = rank_key("n_tc", "n_t", "n_c", "n")
-    cols += [key["whole"].alias(KEY_WHOLE), key["frac"].alias(KEY_FRAC)]
+    cols += [key["whole"].alias(KEY_WHOLE), key["frac"].alias(KEY_FRAC), key["frac2"].alias(KEY_FRAC2)]
     if keep_counts:
         cols += ["n_tc", "n_t", "n_c", "n"]
     return scored.select(*cols)

@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termselect.operators.scoring import KEY_FRAC, KEY_WHOLE
+from termselect.operators.scoring import KEY_FRAC, KEY_FRAC2, KEY_WHOLE
 from termselect.plans.materialize import materialize
 
 DEFAULT_K = 75
 
 
 def _score_order(scores: DataFrame) -> list[Column]:
-    if KEY_WHOLE in scores.columns and KEY_FRAC in scores.columns:
-        return [F.col(KEY_WHOLE).desc(), F.col(KEY_FRAC).desc(), F.col("term").asc()]
+    if all(k in scores.columns for k in (KEY_WHOLE, KEY_FRAC, KEY_FRAC2)):
+        return [F.col(KEY_WHOLE).desc(), F.col(KEY_FRAC).desc(), F.col(KEY_FRAC2).desc(), F.col("term").asc()]
     return [F.col("chi2").desc(), F.col("term").asc()]
 
 

@@ -253,11 +253,11 @@ def test_rank_key_orders_exactly(spark):
     def exact(a, t):
         return Fraction((n * a - t * n_c) ** 2, t * (n - t))
 
-    keys = {(r.n_tc, r.n_t): (r.k.whole, r.k.frac) for r in got}
+    keys = {(r.n_tc, r.n_t): (r.k.whole, r.k.frac, r.k.frac2) for r in got}
     for x in keys:
         for y in keys:
             ex, ey = exact(*x), exact(*y)
             if ex == ey:
                 assert keys[x] == keys[y]
-            elif abs(ex - ey) > Fraction(1, 10**17):
+            else:
                 assert (keys[x] > keys[y]) == (ex > ey)
