@@ -47,3 +47,30 @@ def report(top: DataFrame) -> DataFrame:
     # A global row_number over at most (#categories + 1) rows.
     w = Window.orderBy(F.col("section"), F.col("category").asc_nulls_last())
     return both.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report lines that differ between two selections: ``category, before, after, change``.
+
+    Category lines are matched by category and the dictionary line by itself
+    (category null); ``change`` is ``added``, ``removed`` or ``changed``.
+    Unchanged lines have no row. Both reports have at most one line per
+    category plus one, so the comparison is a small full outer join.
+    """
+
+    def lines(top: DataFrame) -> DataFrame:
+        cats = category_lines(top).select("category", "line")
+        last = dictionary_line(top).select(F.lit(None).cast("string").alias("category"), "line")
+        return cats.unionByName(last)
+
+    b = lines(before).select(F.col("category").alias("b_category"), F.col("line").alias("before"))
+    a = lines(after).select(F.col("category").alias("a_category"), F.col("line").alias("after"))
+    joined = b.join(a, F.col("b_category").eqNullSafe(F.col("a_category")), "full_outer")
+    change = (
+        F.when(F.col("before").isNull(), F.lit("added"))
+        .when(F.col("after").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    return joined.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.coalesce("a_category", "b_category").alias("category"), "before", "after", change.alias("change")
+    )

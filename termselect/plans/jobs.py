@@ -597,6 +597,24 @@ def count_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_into_saved_counts(spark, counts_dir, C.count_families(labeled_documents(new), words))
 
 
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines changed by the new batch: the report of the saved counts against the merged one.
+
+    Before publishing a new dictionary, a reviewer sees which category lines
+    (and whether the dictionary line) the newly arrived reviews changed.
+    """
+    from termselect.operators.report import report_changes as _report_changes
+
+    old, new = _batches(spark, folder)
+    words = stopwords(spark, folder)
+    counts_dir = scratch_path(spark, "counts")
+    save_stage(C.count_families(labeled_documents(old), words), counts_dir)
+    before = materialize(S.top_terms(scores_from_counts(load_stage(spark, counts_dir, COUNTS_SCHEMA)), K))
+    merged = merge_into_saved_counts(spark, counts_dir, C.count_families(labeled_documents(new), words))
+    after = materialize(S.top_terms(scores_from_counts(merged), K))
+    return _report_changes(before, after)
+
+
 def incremental_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Top terms rescored from merged counts, without recounting old reviews."""
     merged = count_merge(spark, folder)

@@ -69,3 +69,17 @@ def test_preview_reviews(spark, folder, exact):
     assert sorted(got) == sorted(kept[:3])
     assert jobs.preview_reviews(spark, folder, n=0).count() == 0
     assert jobs.preview_reviews(spark, folder, n=10**6).count() == len(kept)
+
+
+def test_report_changes_compare_before_and_after(spark, folder):
+    changes = jobs.report_changes(spark, folder).collect()
+    after = {r.category: r.line for r in jobs.category_lines(spark, folder).collect()}
+    for row in changes:
+        assert row.change in ("added", "removed", "changed")
+        assert row.before != row.after
+        if row.category is not None and row.after is not None:
+            assert after[row.category] == row.after
+    dictionary = [r.line for r in jobs.full_report(spark, folder).orderBy("line_no").collect()][-1]
+    for row in changes:
+        if row.category is None and row.after is not None:
+            assert row.after == dictionary
