@@ -14,14 +14,10 @@ SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
 
-def word_array(text: Column) -> Column:
-    """The words of a text in order, without empty strings; null gives no words."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), lambda w: w != "")
-
-
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; null counts as 0."""
-    return F.size(word_array(text)).cast("long")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(F.coalesce(trimmed, F.lit("")) == "", 0).otherwise(F.size(F.split(trimmed, SPACE_PATTERN))).cast("long")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
