@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from termselect.llm.words import WORD, read_documents, slices
 
 # Words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PAIRS = 300_000
 # Characters of text whose new words are laid out as one trie.
-TRIE_CHARS = 8_000_000
+TRIE_CHARS = 2_000_000
 
 
 def byte_letters() -> list[str]:
@@ -51,6 +51,16 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in own else chr(next(spare)) for b in range(256)]
 
 
+def token_names(spec: dict) -> dict[int, str]:
+    """Name of every token id of a tokenizer file."""
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def decode(packed: bytes | None, names: dict[int, str]) -> str:
+    """The tokens' names joined by spaces, as a tokenizer file without a decoder asks for."""
+    return " ".join(map(names.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
 def _reach(tokens: dict[str, int]) -> dict[str, int]:
     """Length of the longest token by its last three letters (two for what is missing)."""
     reach: dict[str, int] = {}
@@ -69,14 +79,13 @@ class WordBpe:
     lower-cased letter by letter; white space is dropped.
     """
 
-    def __init__(self, spec: str):
-        spec_ = json.loads(spec)
-        model = spec_["model"]
+    def __init__(self, file_text: str):
+        spec = json.loads(file_text)
+        model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
-        self.special = {t["content"]: t["id"] for t in spec_["added_tokens"]}
-        self.names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        self._packed = {i: i.to_bytes(4, "little") for i in self.names}
-        split = next(p for p in spec_["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._packed = {i: i.to_bytes(4, "little") for i in token_names(spec)}
+        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._letters = dict(enumerate(byte_letters()))
@@ -201,9 +210,6 @@ class WordBpe:
         self._learn(runs - self._runs.keys())
         return [b"".join(map(self._runs.__getitem__, own)) for own in found]
 
-    def decode(self, packed: bytes | None) -> str:
-        """The tokens' names joined by spaces, as a tokenizer file without a decoder asks for."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
 class BpeCodec:
@@ -222,13 +228,13 @@ class BpeCodec:
             for texts in batches:
                 yield pd.Series([ids for part in slices(texts, TRIE_CHARS) for ids in bpe.encode(part)], dtype=object)
 
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = WordBpe(spec.value)
-            for ids in batches:
-                yield pd.Series(list(map(bpe.decode, ids)), dtype=object)
+        def name(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            names = token_names(json.loads(spec.value))
+            for packed in batches:
+                yield pd.Series([decode(ids, names) for ids in packed], dtype=object)
 
         self._encode = F.pandas_udf(encode, "binary")
-        self._decode = F.pandas_udf(decode, "string")
+        self._decode = F.pandas_udf(name, "string")
 
     def encode(self, text: Column) -> Column:
         """Packed token ids (little-endian unsigned 32-bit) of a text column."""
