@@ -100,8 +100,13 @@ def _equal_neighbours(rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def suffix_ranks(data: np.ndarray, window: int) -> np.ndarray:
-    """Rank of the first ``window`` bytes of every suffix that has as many, by doubling."""
-    ranks, length = data.astype(np.int64), 1
+    """Rank of the first ``window`` bytes of every suffix that has as many, by doubling from seven bytes."""
+    length = min(7, window)
+    n = len(data) - length + 1
+    letters = np.zeros(n, np.int64)
+    for i in range(length):
+        letters = letters << 8 | data[i : n + i]
+    ranks = np.unique(letters, return_inverse=True)[1]
     while length < window:
         step = min(length, window - length)
         pairs = ranks[:-step] * (int(ranks.max()) + 1) + ranks[step:]
