@@ -1,8 +1,9 @@
 """Removal of passages of several lines that repeat anywhere in the corpus.
 
 Every text is cut into chunks of lines at boundaries that its content chooses: a
-line ends a chunk if a hash over it and the line before it falls on a given
-residue. Inserting or deleting lines moves only the boundaries next to them, so a
+line ends a chunk if the rolling hash over it and the line before it is smaller than
+those of its neighbours. That makes chunks of three lines on average and two at least.
+Inserting or deleting lines moves only the boundaries next to them, so a
 passage is cut alike wherever it stands.
 
 Chunks with equal hashes are compared byte for byte with the first occurrence (by
@@ -24,9 +25,8 @@ from termselect.plans.materialize import materialize
 
 @dataclass(frozen=True)
 class LineChunks:
-    """Mean number of lines between boundaries, and the least chunk that can be removed."""
+    """The least chunk that can be removed."""
 
-    mean_lines: int = 3
     min_lines: int = 2
     min_chars: int = 60
 
@@ -48,10 +48,11 @@ def chunks(lines: Column, rule: LineChunks) -> Column:
     """
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("long")), hashes), lambda own, before: F.xxhash64(before, own))
-    numbered = F.transform(F.slice(rolling, 1, F.size(lines)), lambda h, i: F.struct(h.alias("h"), (i + 1).alias("line")))
-    ends = F.transform(
-        F.filter(numbered, lambda x: (F.pmod(x["h"], F.lit(rule.mean_lines)) == 0) | (x["line"] == F.size(lines))), lambda x: x["line"]
-    )
+    own = F.slice(rolling, 1, F.size(lines))
+    before = F.concat(F.array(F.lit(-(2**63))), F.slice(own, 1, F.size(lines) - 1))
+    after = F.concat(F.slice(own, 2, F.size(lines)), F.array(F.lit(2**63 - 1)))
+    lowest = F.zip_with(F.zip_with(own, before, lambda h, b: h < b), F.zip_with(own, after, lambda h, a: h < a), lambda b, a: b & a)
+    ends = F.filter(F.transform(lowest, lambda low, i: F.when(low | (i + 1 == F.size(lines)), i + 1)), lambda line: line.isNotNull())
     spans = F.zip_with(
         F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), ends, lambda last, end: F.struct((last + 1).alias("start"), (end - last).alias("lines"))
     )

@@ -78,7 +78,9 @@ def balance(counts: DataFrame, targets: DataFrame) -> DataFrame:
         rate = _rate(F.col("multiplier"), size)
         words = F.col("n") * F.col("size") * rate
         sums = counts.join(state.where("not done"), "source_no").groupBy("source_no").agg(
-            F.sum(words).alias("words"), F.sum(words * (1 - rate / MAX_COPIES) * size).alias("slope")
+            # Decimal sums do not depend on the order of the rows, so reruns agree.
+            F.sum(words.cast("decimal(28,6)")).cast("double").alias("words"),
+            F.sum((words * (1 - rate / MAX_COPIES) * size).cast("decimal(28,6)")).cast("double").alias("slope"),
         )
         now = state.join(sums, "source_no", "left").withColumn("over", F.col("words") - F.col("target"))
         now = now.withColumn("low", F.when(F.col("over") < 0, F.col("multiplier")).otherwise(F.col("low")))

@@ -14,12 +14,14 @@ Hot groups are never expanded into all their pairs:
 2. In each bucket every node is compared with one centre only. Full sets confirm
    the links, and the links give first components.
 3. Buckets whose nodes still lie in several components are completed: nodes outside
-   the bucket's largest component are compared with everything in another component.
+   the bucket's largest component are compared with everything in another component
+   whose size and sub-keys allow the least similarity.
 
 After that every two nodes that share a bucket are either in one component or were
-compared, so no link between candidates is lost. At the default settings two
-documents at exactly 0.8 share no bucket with a probability of 0.0004, and more
-similar ones far less often.
+compared, so no link between candidates is lost. A common passage in otherwise different
+documents puts them into one bucket now and then; their sizes and sub-keys tell them apart
+before any pair is formed. At the default settings two documents at
+exactly 0.8 are missed with a probability of 0.001, and more similar ones far less often.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ class NearDuplicates:
     percent: int = 80
     bands: int = 12  # sub-keys in each of the two collections
     rows: int = 3  # minhashes in a sub-key
+    agreeing: int = 5  # sub-keys that two nodes must share to be compared when a bucket is completed
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -149,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("set")
-        .agg(F.min("doc_id").alias("first_id"), F.first("left").alias("left"), F.first("right").alias("right"))
+        .agg(F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "left", "right")])
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -164,10 +167,15 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
 
     members = buckets.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
     largest = members.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
-    open_ = materialize(members.join(largest.where("parts > 1").select("key", "main"), "key"))
-    outside = open_.where("part <> main").select("key", F.col("node").alias("x"), F.col("part").alias("part_x"))
-    across = outside.join(open_, "key").where("part <> part_x")
-    pairs = across.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    # Seven bits of each sub-key are enough to count how many agree.
+    marks = F.transform(F.concat("left", "right"), lambda k: k.bitwiseAND(F.lit(127)).cast("tinyint"))
+    open_ = members.join(largest.where("parts > 1").select("key", "main"), "key").join(nodes.select("node", F.col("n_shingles").alias("size"), marks.alias("marks")), "node")
+    open_ = materialize(open_)
+    outside = open_.where("part <> main").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "part", "size", "marks")])
+    agree = F.size(F.filter(F.zip_with("marks", "marks_x", lambda a, b: a == b), lambda same: same))
+    near_size = 100 * F.least("size", "size_x") >= rule.percent * F.greatest("size", "size_x")
+    across = outside.join(open_, (outside["key"] == open_["key"]) & (F.col("part") != F.col("part_x")) & near_size & (agree >= rule.agreeing))
+    pairs = across.select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b")).distinct()
     more = _confirmed(materialize(pairs.join(tried, ["a", "b"], "left_anti")), nodes, docs, rule)
     parts = connected_components(links.union(more))
 
