@@ -7,19 +7,17 @@ membership is
     chi2 = N (AD - BC)^2 / ((A+B)(C+D)(A+C)(B+D))
          = N (N n_tc - n_t n_c)^2 / (n_t (N - n_t) n_c (N - n_c))
 
-The textbook numerator overflows 64-bit integers from about ten thousand
-documents, so the score is computed from the second form: the difference is
-exact in BIGINT up to about three billion documents and the rest is double
-arithmetic.
+Products of two counts pass 64 bits from about three billion documents, so they
+are taken in DECIMAL(38, 0), which is exact for corpora of up to 10^18
+documents; the rest of the score is double arithmetic.
 
 Ranking must judge ties on exact values, and the double may differ in its last
 bit between two pairs whose exact scores are equal. Within one category N and
 n_c are fixed, so the order of scores is the order of the rational
 (N n_tc - n_t n_c)^2 / (n_t (N - n_t)). ``rank_key`` gives that rational as its
-integer part and 36 exact decimal digits of its fraction, in DECIMAL(38, 0)
-arithmetic; distinct values with these denominators differ by more than
-1e-36 for corpora of up to about two billion documents, so the key orders
-them exactly.
+integer part and 45 exact decimal digits of its fraction. Distinct values with
+these denominators differ by more than 1e-45 for corpora of up to 150 billion
+documents, so the key orders them exactly.
 """
 
 from __future__ import annotations
@@ -40,12 +38,17 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def product(a: Column, b: Column) -> Column:
+    """Exact product of two counts."""
+    return (a.cast("decimal(18,0)") * b.cast("decimal(18,0)")).cast(_DEC)
+
+
 def chi_square_col(n_tc, n_t, n_c, n) -> Column:
     """Chi-square score (double) from the four document counts."""
     n_tc, n_t, n_c, n = map(_c, (n_tc, n_t, n_c, n))
-    delta = (n * n_tc - n_t * n_c).cast("double")
-    den_t = (n_t * (n - n_t)).cast("double")
-    den_c = (n_c * (n - n_c)).cast("double")
+    delta = (product(n, n_tc) - product(n_t, n_c)).cast("double")
+    den_t = product(n_t, n - n_t).cast("double")
+    den_c = product(n_c, n - n_c).cast("double")
     return n.cast("double") * (delta * delta) / (den_t * den_c)
 
 
@@ -53,24 +56,30 @@ def rank_key(n_tc, n_t, n_c, n) -> Column:
     """Exact ordering key of the score within one category (larger is better).
 
     A struct of the integer part of (N n_tc - n_t n_c)^2 / (n_t (N - n_t)) and
-    the first 36 decimal digits of its fraction (two blocks of 18), all
-    exact. The divisions below divide exactly (the remainder is subtracted
-    first), so DECIMAL scale limits never round them.
+    the first 45 decimal digits of its fraction (15 and 30), all exact. With
+    delta = q den + r, the square over den is (delta + r) q + r^2 / den, and
+    r^2 is divided in two limbs of r, so no product passes 38 digits.
     """
     n_tc, n_t, n_c, n = map(_c, (n_tc, n_t, n_c, n))
-    delta = (n * n_tc - n_t * n_c).cast(_DEC)
-    num = delta * delta
-    den = (n_t * (n - n_t)).cast(_DEC)
-    block = F.lit(10**18).cast(_DEC)
-
-    def exact_div(x):
-        rem = F.pmod(x, den)
-        return ((x - rem) / den).cast(_DEC), rem
-
-    whole, rem = exact_div(num)
-    frac, rem2 = exact_div((rem * block).cast(_DEC))
-    frac2, _ = exact_div((rem2 * block).cast(_DEC))
-    return F.struct(whole.alias("whole"), frac.cast("long").alias("frac"), frac2.cast("long").alias("frac2"))
+    delta = F.abs(product(n, n_tc) - product(n_t, n_c))
+    den = product(n_t, n - n_t)
+    limb, block = F.lit(10**11).cast(_DEC), F.lit(10**15).cast(_DEC)
+
+    def divide(x, by):
+        # The remainder goes first, so that the DECIMAL division is exact.
+        rest = x % by
+        return ((x - rest) / by).cast(_DEC), rest
+
+    times = lambda a, b: (a.cast("decimal(38,0)") * b.cast("decimal(38,0)")).cast(_DEC)
+    q, r = divide(delta, den)
+    high, low = divide(r, limb)
+    q_high, r_high = divide(times(high, r), den)
+    q_low, rest = divide((times(r_high, limb) + times(low, r)).cast(_DEC), den)
+    whole = (times((delta + r).cast(_DEC), q) + times(q_high, limb) + q_low).cast(_DEC)
+    first, rest = divide(times(rest, block), den)
+    second, rest = divide(times(rest, block), den)
+    third, _ = divide(times(rest, block), den)
+    return F.struct(whole.alias("whole"), first.cast("long").alias("frac"), (times(second, block) + third).cast(_DEC).alias("frac2"))
 
 
 @F.pandas_udf(T.DoubleType())

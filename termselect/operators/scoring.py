@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.functions.chisq import chi_square_col, rank_key
+from termselect.functions.chisq import chi_square_col, product, rank_key
 from termselect.plans.materialize import broadcast_if_small
 
 KEY_WHOLE = "score_whole"
@@ -102,4 +102,4 @@ def chi_square(joined: DataFrame, by: list[str] | None = None, keep_counts: bool
 
 def over_represented(scores: DataFrame) -> DataFrame:
     """Pairs where the term is more frequent in the category than elsewhere."""
-    return scores.filter(F.col("n") * F.col("n_tc") > F.col("n_t") * F.col("n_c"))
+    return scores.filter(product(F.col("n"), F.col("n_tc")) > product(F.col("n_t"), F.col("n_c")))

@@ -65,41 +65,27 @@ def shared_terms(top: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_categories(top: DataFrame, max_categories: int) -> DataFrame:
-    cats = materialize(top.groupBy("category").agg(F.count(F.lit(1)).alias("n_selected")))
-    if cats.limit(max_categories + 1).count() > max_categories:
-        raise ValueError(f"more than {max_categories} categories have selected terms")
-    return cats
-
-
-def category_pair_overlap(top: DataFrame, max_categories: int = 10_000) -> DataFrame:
+def category_pair_overlap(top: DataFrame) -> DataFrame:
     """Shared selected terms and Jaccard index for every pair of categories.
 
-    The output has one row per pair of categories with selected terms, so its
-    size is quadratic in the number of categories; that number is checked
-    first. Shared counts come from each term's own categories (at most one row
-    per category and term), grouped by pair.
+    The result has one row per pair of categories with selected terms, so the table
+    of categories (one row each) is joined with itself. Shared counts come from each
+    term's own categories (at most one row per category and term), grouped by pair.
     """
-    cats = _bounded_categories(top, max_categories)
-    sorted_cats = cats.agg(F.array_sort(F.collect_list("category")).alias("cats"))
-    all_pairs = (
-        sorted_cats.select(F.posexplode("cats").alias("i", "category_a"), "cats")
-        .select("category_a", F.explode(F.slice("cats", F.col("i") + 2, F.lit(max_categories + 1))).alias("category_b"))
-    )
+    cats = materialize(top.groupBy("category").agg(F.count(F.lit(1)).alias("n_selected")))
+    sizes_a = cats.select(F.col("category").alias("category_a"), F.col("n_selected").alias("n_a"))
+    sizes_b = cats.select(F.col("category").alias("category_b"), F.col("n_selected").alias("n_b"))
+    all_pairs = sizes_a.join(sizes_b, F.col("category_a") < F.col("category_b"))
     per_term = top.groupBy("term").agg(F.array_sort(F.collect_set("category")).alias("cats"))
     shared = (
         per_term.filter(F.size("cats") >= 2)
         .select(F.posexplode("cats").alias("i", "category_a"), "cats")
-        .select("category_a", F.explode(F.slice("cats", F.col("i") + 2, F.lit(max_categories + 1))).alias("category_b"))
+        .select("category_a", F.explode(F.slice("cats", F.col("i") + 2, F.size("cats"))).alias("category_b"))
         .groupBy("category_a", "category_b")
         .agg(F.count(F.lit(1)).alias("n_shared"))
     )
-    sizes_a = cats.select(F.col("category").alias("category_a"), F.col("n_selected").alias("n_a"))
-    sizes_b = cats.select(F.col("category").alias("category_b"), F.col("n_selected").alias("n_b"))
     joined = (
         all_pairs.join(shared, ["category_a", "category_b"], "left")
-        .join(F.broadcast(sizes_a), "category_a")
-        .join(F.broadcast(sizes_b), "category_b")
         .withColumn("n_shared", F.coalesce("n_shared", F.lit(0)).cast("long"))
     )
     return joined.select(
@@ -110,26 +96,16 @@ def category_pair_overlap(top: DataFrame, max_categories: int = 10_000) -> DataF
     )
 
 
-def dictionary_category_profile(
-    top: DataFrame, pair_counts: DataFrame, sizes: DataFrame, max_categories: int = 10_000
-) -> DataFrame:
+def dictionary_category_profile(top: DataFrame, pair_counts: DataFrame, sizes: DataFrame) -> DataFrame:
     """Documents of every category containing every dictionary term, zeros included.
 
-    ``pair_counts`` is ``term, category, n_tc``; ``sizes`` is ``category, n_c``
-    for every category. The output is dictionary x categories rows; the
-    category table is counted before it is broadcast.
+    ``pair_counts`` is ``term, category, n_tc``; ``sizes`` is ``category, n_c`` for
+    every category. The result has a row for each dictionary term and category, which
+    is what a profile is; both tables have one row per term or category.
     """
-    cats = materialize(sizes.select("category", "n_c"))
-    if cats.limit(max_categories + 1).count() > max_categories:
-        raise ValueError(f"more than {max_categories} categories")
-    terms = dictionary(top)
-    # The category list (bounded above) is a scalar subquery evaluated once;
-    # each dictionary term explodes it, so no join builds the grid.
-    cat_list = cats.agg(F.collect_list(F.struct("category", "n_c"))).scalar()
-    grid = terms.select("term", F.explode(cat_list).alias("c")).select(
-        "term", F.col("c.category").alias("category"), F.col("c.n_c").alias("n_c")
-    )
-    observed = pair_counts.join(F.broadcast(terms), "term", "left_semi")
+    terms = materialize(dictionary(top).select("term"))
+    grid = terms.crossJoin(materialize(sizes.select("category", "n_c")))
+    observed = pair_counts.join(terms, "term", "left_semi")
     return (
         grid.join(observed, ["term", "category"], "left")
         .select(

@@ -24,10 +24,6 @@ from termselect.plans.materialize import materialize
 from termselect.plans.term_selection import score_documents
 from termselect.operators.selection import top_terms
 
-# A dictionary has at most k terms per category; beyond this it is not a
-# feature list that fits a model's vocabulary.
-MAX_FEATURES = 200_000
-
 
 def held_out(df: DataFrame, id_col: str, test_share_pct: int = 20) -> DataFrame:
     """Add ``is_test``: a stable split on the hash of the id."""
@@ -52,10 +48,8 @@ def train_and_evaluate(
     train = docs.filter(~F.col("is_test"))
     test = docs.filter(F.col("is_test"))
     top = top_terms(score_documents(train.select("category", "text"), stopwords), k)
-    rows = dictionary(top).orderBy("term").limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError("dictionary too large for a feature vocabulary")
-    vocab = [r.term for r in rows]
+    # The dictionary has at most k terms per category.
+    vocab = [r.term for r in dictionary(top).orderBy("term").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features", binary=True)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep").fit(train)
     model = NaiveBayes(smoothing=smoothing, modelType="multinomial").fit(vectorizer.transform(indexer.transform(train)))

@@ -63,9 +63,8 @@ TEXT_TABLES = ("reviews", "review_lines", "documents")
 def table(spark: SparkSession, folder: str, name: str, for_text: bool = True) -> DataFrame:
     """One table of the folder.
 
-    Tables whose text is tokenised or parsed are spread over all cores when
-    they arrive in fewer partitions than cores (``for_text``); jobs that only
-    count or group short columns read the table as it is.
+    Tables whose text is tokenised or parsed (``for_text``) are spread over the
+    number of partitions that the session sets, if it does (see ``spread``).
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread(df) if for_text and name in TEXT_TABLES else df
@@ -103,7 +102,7 @@ def stopwords(spark: SparkSession, folder: str, list_name: str = "standard") ->
 
 
 def reviews(spark: SparkSession, folder: str, for_text: bool = True) -> DataFrame:
-    """The reviews table (spread over the cores when its text will be processed)."""
+    """The reviews table (spread as the session asks when its text will be processed)."""
     return table(spark, folder, "reviews", for_text)
 
 
@@ -478,7 +477,7 @@ def quality_term_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw review lines (spread over the cores for parsing)."""
+    """The raw review lines (spread as the session asks for parsing)."""
     return table(spark, folder, "review_lines")
 
 

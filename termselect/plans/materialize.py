@@ -73,15 +73,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materi
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use every core when the input arrives in fewer partitions than cores.
+    """Deal the rows out to the number of partitions in ``spark.termselect.text.partitions``.
 
-    A Parquet file is split by row groups, so a small file with one large row
-    group is read by a single task. When there are fewer input partitions
-    than cores the rows are spread round-robin first; large inputs already
-    have many more partitions than cores and are left as they are (no
-    shuffle of the raw data).
+    A Parquet file is split by row groups, so one large row group is read by a single
+    task. Where that leaves cores idle, set the number; without it the rows stay as they
+    are read and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.termselect.text.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

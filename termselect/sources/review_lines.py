@@ -122,15 +122,15 @@ def _as_written(value: Column, line: Column, member: str) -> Column:
     """The member's text as written in the line when its value is a JSON number.
 
     Spark's parser turns a number given for a string member into its own
-    notation (``1e-05`` becomes ``1.0E-5``). When the parsed text looks like a
-    number, the number is taken from the line itself: the last occurrence of
-    the member (the last key wins) followed by a number. Other values keep
-    Spark's text.
+    notation (``1e-05`` becomes ``1.0E-5``). When the parsed text is a number
+    throughout, it is taken from the line itself: the last occurrence of the
+    member (the last key wins) followed by a number, if that has the same
+    value. Other values, such as ``3D``, keep Spark's text.
     """
-    looks_numeric = value.rlike(r"^(-?[0-9]|NaN$|-?Infinity$)")
+    is_number = value.rlike("^(?:" + _JSON_NUMBER + ")$")
     pattern = r'(?s)^.*(?<!\\)"' + member + r'"\s*:\s*(' + _JSON_NUMBER + r")\s*[,}]"
     raw = F.regexp_extract(line, pattern, 1)
-    return F.when(looks_numeric & (raw != ""), raw).otherwise(value)
+    return F.when(is_number & (raw.try_cast("double") == value.try_cast("double")), raw).otherwise(value)
 
 
 def _category_of(value: Column, missing: str) -> Column:

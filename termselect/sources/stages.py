@@ -39,7 +39,7 @@ SCORES_SCHEMA = T.StructType(
         T.StructField("chi2", T.DoubleType()),
         T.StructField("score_whole", T.DecimalType(38, 0)),
         T.StructField("score_frac", T.LongType()),
-        T.StructField("score_frac2", T.LongType()),
+        T.StructField("score_frac2", T.DecimalType(38, 0)),
     ]
 )
 

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from termselect.functions.casefold import fold_case_col
 from termselect.functions.tokens import strip_white_space
 
-# A stopword list is configuration, not data: it is turned into a literal set
-# that every task checks tokens against. Larger lists are refused rather
-# than shipped inside the plan.
-MAX_STOPWORDS = 100_000
-
 
 def stopword_table(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct folded words (column ``word``) from a DataFrame of raw lines."""
@@ -26,15 +21,12 @@ def read_stopword_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return stopword_table(spark.read.text(paths), "value")
 
 
-def stopword_values(words: DataFrame | None, max_words: int = MAX_STOPWORDS) -> list[str]:
+def stopword_values(words: DataFrame | None) -> list[str]:
     """The stopwords as a sorted Python list, for use as a literal set.
 
-    The list is read with a bound: more than ``max_words`` distinct words is
-    an error, so an unexpectedly large table is never pulled into the driver.
+    A stopword list is configuration of any length, which every task checks
+    tokens against.
     """
     if words is None:
         return []
-    rows = words.select("word").limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"stopword list has more than {max_words} words")
-    return sorted({r.word for r in rows if r.word})
+    return sorted({r.word for r in words.select("word").collect() if r.word})
