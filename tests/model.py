@@ -1,7 +1,7 @@
 """A small, independent model of term selection in plain Python.
 
 Written from the rules of the job, not from the Spark code: ``str.casefold``
-for folding, Python's ``re`` for splitting, ``json.loads`` for the strict
+for folding, a walk over the characters for splitting, ``json.loads`` for the strict
 scan and ``fractions.Fraction`` for exact chi-square values. The tests
 compare the Spark results with it on small tables.
 """
@@ -9,12 +9,16 @@ compare the Spark results with it on small tables.
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import groupby
 
-DELIMS = "()[]{}.!?,;:+=-_\"'`~#@&*%€$§\\/"
-SPLIT = re.compile(r"[\s\d" + re.escape(DELIMS) + r"]+")
+# Characters that separate terms, besides white space and decimal digits.
+PUNCTUATION = frozenset("()[]{}.!?,;:+=-_\"'`~#@&*%€$§\\/")
+
+
+def separates(letter):
+    return letter.isspace() or letter.isdecimal() or letter in PUNCTUATION
 
 
 def fold(text):
@@ -22,17 +26,13 @@ def fold(text):
 
 
 def raw_tokens(text):
-    return [t for t in SPLIT.split(fold(text or "")) if t]
+    """Runs of letters that do not separate, in text order."""
+    return ["".join(run) for gap, run in groupby(fold(text or ""), separates) if not gap]
 
 
 def terms(text, stopwords=frozenset(), min_length=2):
-    out, seen = [], set()
-    for t in raw_tokens(text):
-        if len(t) < min_length or t in stopwords or t in seen:
-            continue
-        seen.add(t)
-        out.append(t)
-    return out
+    """Each term once, where it first stands."""
+    return list(dict.fromkeys(w for w in raw_tokens(text) if len(w) >= min_length and w not in stopwords))
 
 
 def label(value, default="Unknown"):
