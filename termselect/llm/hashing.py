@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Bytes hashed at a time; each takes about forty bytes of working memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 

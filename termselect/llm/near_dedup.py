@@ -31,7 +31,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,46 +88,51 @@ def sub_keys(sets: list[np.ndarray], rule: NearDuplicates) -> np.ndarray:
 def sketch(text: Column, rule: NearDuplicates) -> Column:
     """Struct of a text's set: its size, a digest of the whole set, and the two collections of sub-keys."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        longs = pa.list_(pa.int64())
         for texts in batches:
-            rows = []
-            for part in slices(texts, SLICE_CHARS):
+            sizes, digests, left, right = [], [], [], []
+            for part in slices((text.as_py() for text in texts), SLICE_CHARS):
                 sets = list(shingle_sets(part, rule.shingle))
                 full = [s for s in sets if len(s)]
                 keys = iter(sub_keys(full, rule) if full else [])
                 for s in sets:
                     own = next(keys) if len(s) else None
-                    left, right = (None, None) if own is None else (own[: rule.bands], own[rule.bands :])
-                    rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), left, right))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set", "left", "right"])
+                    sizes.append(len(s))
+                    digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+                    left.append(None if own is None else own[: rule.bands])
+                    right.append(None if own is None else own[rule.bands :])
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(left, longs), pa.array(right, longs)]
+            yield pa.StructArray.from_arrays(columns, ["n_shingles", "set", "left", "right"])
 
     kind = "n_shingles long, set binary, left array<long>, right array<long>"
-    return F.pandas_udf(run, kind)(text)
+    return F.arrow_udf(run, kind)(text)
 
 
 def full_set(text: Column, rule: NearDuplicates) -> Column:
     """Struct of a text's set: its digest and its packed sorted hashes."""
 
-    def run(texts: pd.Series) -> pd.DataFrame:
-        packed = [s.tobytes() for part in slices(texts, SLICE_CHARS) for s in shingle_sets(part, rule.shingle)]
+    def run(texts: pa.Array) -> pa.Array:
+        parts = slices((text.as_py() for text in texts), SLICE_CHARS)
+        packed = [s.tobytes() for part in parts for s in shingle_sets(part, rule.shingle)]
         digests = [hashlib.blake2b(p, digest_size=16).digest() for p in packed]
-        return pd.DataFrame({"set": digests, "shingles": packed})
+        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(packed, pa.binary())], ["set", "shingles"])
 
-    return F.pandas_udf(run, "set binary, shingles binary")(text)
+    return F.arrow_udf(run, "set binary, shingles binary")(text)
 
 
 def similar(a: Column, b: Column, rule: NearDuplicates) -> Column:
     """Whether two packed sets reach the least similarity, in whole numbers."""
 
-    def run(left: pd.Series, right: pd.Series) -> pd.Series:
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(left, right):
-            both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+            both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
             union = len(np.unique(both))
             found.append(100 * (len(both) - union) >= rule.percent * union)
-        return pd.Series(found, dtype=bool)
+        return pa.array(found, pa.bool_())
 
-    return F.pandas_udf(run, "boolean")(a, b)
+    return F.arrow_udf(run, "boolean")(a, b)
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame:
