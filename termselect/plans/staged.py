@@ -9,11 +9,14 @@
 Each stage reads the previous stage's saved table, never the previous plan,
 so every stage boundary cuts lineage and a lost executor only costs the
 tasks of the running stage. ``run_term_selection`` skips stages whose table
-is complete and recomputes the rest.
+is complete and recomputes the rest. A table is saved with the settings it was
+made for and the table it was made from; if either differs, it is made anew.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,39 +87,49 @@ class StageFolders:
         return self._sub("report")
 
 
+def _source(spark: SparkSession, stage_dir: str) -> str:
+    """Name of the saved table that the next stage reads."""
+    return (completed_attempt(spark, stage_dir) or "").rpartition("/")[2]
+
+
 def count_stage(
     spark: SparkSession, lines: DataFrame, stopwords: list[str] | None, folders: StageFolders, line_col: str = "line"
 ) -> DataFrame:
     """Stage 1: count and save, unless already complete; return the saved table."""
-    if completed_attempt(spark, folders.counts) is None:
-        save_stage(counts_from_lines(lines, stopwords, line_col), folders.counts)
+    words = json.dumps(None if stopwords is None else sorted(set(stopwords)))
+    made_for = f"stopwords {hashlib.sha256(words.encode()).hexdigest()}"
+    if completed_attempt(spark, folders.counts, made_for) is None:
+        save_stage(counts_from_lines(lines, stopwords, line_col), folders.counts, made_for)
     return load_stage(spark, folders.counts, COUNTS_SCHEMA)
 
 
 def score_stage(spark: SparkSession, folders: StageFolders) -> DataFrame:
     """Stage 2: score from the saved counts and save."""
-    if completed_attempt(spark, folders.scores) is None:
+    made_for = _source(spark, folders.counts)
+    if completed_attempt(spark, folders.scores, made_for) is None:
         counts = load_stage(spark, folders.counts, COUNTS_SCHEMA)
-        save_stage(scores_from_counts(counts), folders.scores)
+        save_stage(scores_from_counts(counts), folders.scores, made_for)
     return load_stage(spark, folders.scores, SCORES_SCHEMA)
 
 
 def top_stage(spark: SparkSession, folders: StageFolders, k: int = DEFAULT_K) -> DataFrame:
     """Stage 3: top k per category from the saved scores and save."""
-    if completed_attempt(spark, folders.top) is None:
+    made_for = f"k {k} of {_source(spark, folders.scores)}"
+    if completed_attempt(spark, folders.top, made_for) is None:
         scores = load_stage(spark, folders.scores, SCORES_SCHEMA)
-        save_stage(top_terms(scores, k), folders.top)
+        save_stage(top_terms(scores, k), folders.top, made_for)
     return load_stage(spark, folders.top, TOP_SCHEMA)
 
 
 def report_stage(spark: SparkSession, folders: StageFolders) -> DataFrame:
     """Stage 4: write the report file from the saved top-k table; return its lines."""
-    folder = completed_attempt(spark, folders.report)
+    made_for = _source(spark, folders.top)
+    folder = completed_attempt(spark, folders.report, made_for)
     if folder is None:
         top = load_stage(spark, folders.top, TOP_SCHEMA)
         name, folder = new_attempt(folders.report)
         write_report(report(top), folder)
-        mark_complete(spark, folders.report, name)
+        mark_complete(spark, folders.report, name, made_for)
     return read_report(spark, folder)
 
 
@@ -131,7 +144,8 @@ def run_term_selection(
 ) -> DataFrame | None:
     """Run (or resume) the four stages in ``work_dir``; return the report lines.
 
-    Stages already complete in ``work_dir`` are reused as they are. With
+    Stages already complete in ``work_dir`` for the same stopwords and ``k`` are
+    reused; use another folder for other review lines. With
     ``stop_after`` the run ends after that stage and returns None, as a job
     stopped between stages would.
     """

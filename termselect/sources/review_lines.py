@@ -43,8 +43,8 @@ SCAN_SCHEMA = T.ArrayType(
     )
 )
 
-# Schema of the typed review table. Members that must be JSON strings are read
-# as VARIANT so a value of another JSON type can be told apart and nulled.
+# Schema of the typed review table. Members that must be JSON strings, and the
+# rating, which must be a number, are read as VARIANT so a value of another JSON type can be told apart and nulled.
 TYPED_SCHEMA = T.ArrayType(
     T.StructType(
         [
@@ -53,7 +53,7 @@ TYPED_SCHEMA = T.ArrayType(
             T.StructField("reviewerName", T.VariantType()),
             T.StructField("helpful", T.ArrayType(T.LongType())),
             T.StructField("reviewText", T.StringType()),
-            T.StructField("overall", T.DoubleType()),
+            T.StructField("overall", T.VariantType()),
             T.StructField("summary", T.VariantType()),
             T.StructField("unixReviewTime", T.LongType()),
             T.StructField("reviewTime", T.VariantType()),
@@ -99,7 +99,10 @@ def _parse_columns(line: Column, schema: T.DataType) -> dict[str, Column]:
     )
     any_value = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", _JSON_OPTIONS)
     blank = line.rlike(f"^{white_space_class()}*$")
-    syntax_ok = syntax.isNotNull() & syntax["_corrupt_record"].isNull()
+    # The parser also takes these spellings of infinity, which are not valid here.
+    other_infinity = r"[-+]INF|\+Infinity"
+    infinity = line.rlike(other_infinity) & F.regexp_replace(line, "(?s)" + _JSON_STRING, "").rlike(other_infinity)
+    syntax_ok = syntax.isNotNull() & syntax["_corrupt_record"].isNull() & ~infinity
     starts_object = trimmed.startswith("{")
     object_ok = syntax_ok & starts_object & as_array.isNotNull() & (F.size(as_array) == 1) & as_array[0].isNotNull()
     empty = trimmed.rlike(r"^\{[ \t\r\n]*\}$")
@@ -114,23 +117,24 @@ def _parse_columns(line: Column, schema: T.DataType) -> dict[str, Column]:
     return {"record": as_array[0], "reason": reason}
 
 
-# A JSON number, or one of the non-numeric numbers Python's JSON accepts.
+# A JSON string, and a JSON number or one of the non-numeric numbers that count as such.
+_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity"
 
 
 def _as_written(value: Column, line: Column, member: str) -> Column:
-    """The member's text as written in the line when its value is a JSON number.
+    """The member's text with its numbers as they are written in the line.
 
-    Spark's parser turns a number given for a string member into its own
-    notation (``1e-05`` becomes ``1.0E-5``). When the parsed text is a number
-    throughout, it is taken from the line itself: the last occurrence of the
-    member (the last key wins) followed by a number, if that has the same
-    value. Other values, such as ``3D``, keep Spark's text.
+    Spark's parser gives numbers in its own notation (``1e-05`` becomes ``1.0E-5``).
+    Where a value may be or hold a number, the line is parsed once more with every
+    number outside of strings turned into a marked string, and the marks are taken
+    off again. Strings such as ``3D`` or ``5.0`` come through unchanged.
     """
-    is_number = value.rlike("^(?:" + _JSON_NUMBER + ")$")
-    pattern = r'(?s)^.*(?<!\\)"' + member + r'"\s*:\s*(' + _JSON_NUMBER + r")\s*[,}]"
-    raw = F.regexp_extract(line, pattern, 1)
-    return F.when(is_number & (raw.try_cast("double") == value.try_cast("double")), raw).otherwise(value)
+    marked = F.regexp_replace(line, rf'(?s)\G((?:[^"0-9NI-]|{_JSON_STRING})*+)({_JSON_NUMBER})', r'$1"\\u0001$2"')
+    again = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), SCAN_SCHEMA, _JSON_OPTIONS)[0][member]
+    written = F.regexp_replace(F.regexp_replace(again, r"^\x01", ""), r'"\\u0001([^"]*)"', "$1")
+    may_hold_number = value.rlike("^(?:" + _JSON_NUMBER + r")$|^[\[{]")
+    return F.when(may_hold_number | value.rlike(r"^-?[0-9.]+E-?[0-9]+$"), written).otherwise(value)
 
 
 def _category_of(value: Column, missing: str) -> Column:
@@ -197,6 +201,11 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
+def _json_number(v: Column) -> Column:
+    is_number = F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.try_variant_get(v, "$", "double"))
+
+
 def typed_reviews(lines: DataFrame, line_col: str = "line", keep_columns: list[str] | None = None) -> DataFrame:
     """Kept lines as a typed review table with a declared schema.
 
@@ -212,9 +221,9 @@ def typed_reviews(lines: DataFrame, line_col: str = "line", keep_columns: list[s
         _json_string(rec["reviewerID"]).alias("reviewer_id"),
         _json_string(rec["asin"]).alias("asin"),
         _json_string(rec["reviewerName"]).alias("reviewer_name"),
-        rec["helpful"].alias("helpful"),
+        F.when(~F.exists(rec["helpful"], lambda votes: votes.isNull()), rec["helpful"]).alias("helpful"),
         _typed_text(rec, F.col(line_col)).alias("review_text"),
-        rec["overall"].alias("overall"),
+        _json_number(rec["overall"]).alias("overall"),
         _json_string(rec["summary"]).alias("summary"),
         rec["unixReviewTime"].alias("unix_review_time"),
         _json_string(rec["reviewTime"]).alias("review_time"),

@@ -97,15 +97,21 @@ def _markers(spark: SparkSession, stage_dir: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """Folder of the stage's committed table, or None when the stage is incomplete."""
+def completed_attempt(spark: SparkSession, stage_dir: str, made_for: str | None = None) -> str | None:
+    """Folder of the stage's committed table, or None when the stage is incomplete.
+
+    With ``made_for``, a table that was saved for other settings counts as incomplete.
+    """
     markers = _markers(spark, stage_dir)
     if not markers:
         return None
     name = _read_text(spark, f"{stage_dir.rstrip('/')}/{markers[-1][1]}")
     if not name or not name.strip():
         return None
-    return f"{stage_dir.rstrip('/')}/{name.strip()}"
+    attempt, _, settings = name.strip().partition("\n")
+    if made_for is not None and settings != made_for:
+        return None
+    return f"{stage_dir.rstrip('/')}/{attempt}"
 
 
 def new_attempt(stage_dir: str) -> tuple[str, str]:
@@ -114,18 +120,21 @@ def new_attempt(stage_dir: str) -> tuple[str, str]:
     return name, f"{stage_dir.rstrip('/')}/{name}"
 
 
-def mark_complete(spark: SparkSession, stage_dir: str, attempt_name: str) -> None:
-    """Publish the attempt as the stage's table (only after its write committed)."""
+def mark_complete(spark: SparkSession, stage_dir: str, attempt_name: str, made_for: str = "") -> None:
+    """Publish the attempt as the stage's table (only after its write committed).
+
+    ``made_for`` is one line that tells the settings and inputs the table was made for.
+    """
     markers = _markers(spark, stage_dir)
     seq = markers[-1][0] + 1 if markers else 1
-    _write_text_atomically(spark, f"{stage_dir.rstrip('/')}/{MARKER}{seq:08d}", attempt_name)
+    _write_text_atomically(spark, f"{stage_dir.rstrip('/')}/{MARKER}{seq:08d}", f"{attempt_name}\n{made_for}")
 
 
-def save_stage(df: DataFrame, stage_dir: str) -> str:
+def save_stage(df: DataFrame, stage_dir: str, made_for: str = "") -> str:
     """Write ``df`` as the stage's Parquet table and mark it complete; return its folder."""
     name, folder = new_attempt(stage_dir)
     df.write.mode("errorifexists").parquet(folder)
-    mark_complete(df.sparkSession, stage_dir, name)
+    mark_complete(df.sparkSession, stage_dir, name, made_for)
     return folder
 
 

@@ -63,3 +63,13 @@ def test_resume_equals_uninterrupted_run(spark, scratch):
         a = load_stage(spark, getattr(d, stage), schema)
         b = load_stage(spark, getattr(folders, stage), schema)
         assert _rows(a, order) == _rows(b, order), stage
+
+
+def test_other_settings_make_new_tables(spark, scratch):
+    folder = f"{scratch}/settings"
+    run_term_selection(spark, _lines(spark), ["the"], folder)
+    again = run_term_selection(spark, _lines(spark), ["the", "twist"], folder, k=1)
+    fresh = run_term_selection(spark, _lines(spark), ["the", "twist"], f"{scratch}/fresh", k=1)
+    lines = [r.line for r in again.orderBy("line_no").collect()]
+    assert lines == [r.line for r in fresh.orderBy("line_no").collect()]
+    assert lines[0] == "Books author:1.2"
