@@ -59,7 +59,7 @@ def _blocks(texts: list[bytes], window: int) -> Iterator[tuple[np.ndarray, np.nd
         return np.frombuffer(b"".join(p for _, _, p in parts), np.uint8), text, offset
 
     for i, text in enumerate(texts):
-        for at in range(0, max(1, len(text) - window + 1), BLOCK_BYTES - window):
+        for at in range(0, max(1, len(text) - window + 1), BLOCK_BYTES - window + 1):
             part = text[at : at + BLOCK_BYTES]
             if len(part) < window:
                 continue

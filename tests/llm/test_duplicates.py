@@ -69,6 +69,18 @@ def test_repeated_strings_equal_brute_force(spark, keep_first, gathered_runs):
     assert {r["id"]: {q for s in r["spans"] for q in range(s["start"], s["end"])} for r in found} == wanted
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_long_texts_do_not_repeat_themselves(spark, keep_first):
+    rng = random.Random(12)
+    text = "".join(rng.choices("abcdefgh ", k=2_200_000))
+    copied = text[1_048_300:1_048_600]
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert repeated_strings(docs, RepeatedStrings(keep_first=keep_first)).count() == 0
+    docs = spark.createDataFrame([(1, text), (2, copied)], "doc_id long, text string")
+    found = {r["id"]: [tuple(s) for s in r["spans"]] for r in repeated_strings(docs, RepeatedStrings(keep_first=keep_first)).collect()}
+    assert found == ({2: [(0, 300)]} if keep_first else {1: [(1_048_300, 1_048_600)], 2: [(0, 300)]})
+
+
 def test_later_copies_of_passages_are_removed(spark):
     rng = random.Random(6)
     line = lambda: " ".join(rng.choice(WORDS) for _ in range(9)) + "."
