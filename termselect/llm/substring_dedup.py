@@ -41,7 +41,7 @@ class RepeatedStrings:
     gathered_runs: int = 10_000  # runs in one suffix array
 
 
-RUN = "anchor long, hash int, id long, tag int, start long, more int"
+RUN = "anchor long, hash long, id long, tag int, start long, more int"
 
 
 def _blocks(texts: list[bytes], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -84,7 +84,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
                 inside = (text[: len(last)] == last) & (offset[window - 1 :] - offset[: len(last)] == window - 1)
                 starts, ends, anchor, run = anchor_runs(hashes, data, window, inside)
                 own = text[starts]
-                columns = [anchor.view(np.int64), (run >> np.uint64(32)).astype(np.uint32).view(np.int32), ids[own], tags[own], offset[starts], (ends - starts).astype(np.int32)]
+                columns = [anchor.view(np.int64), run.view(np.int64), ids[own], tags[own], offset[starts], (ends - starts).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "hash", "id", "tag", "start", "more"])
 
     return docs.mapInArrow(cut, RUN)

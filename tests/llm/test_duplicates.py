@@ -81,6 +81,15 @@ def test_long_texts_do_not_repeat_themselves(spark, keep_first):
     assert found == ({2: [(0, 300)]} if keep_first else {1: [(1_048_300, 1_048_600)], 2: [(0, 300)]})
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_runs_with_similar_hashes_are_not_taken_as_equal(spark, keep_first):
+    rng = random.Random(7)
+    start = "".join(rng.choice("abcdefgh ") for _ in range(192))
+    # Both texts have one anchor, and hashes that agree in their upper 32 bits.
+    docs = spark.createDataFrame([(1, start + "10026682"), (2, start + "10335337")], "doc_id long, text string")
+    assert repeated_strings(docs, RepeatedStrings(keep_first=keep_first)).count() == 0
+
+
 def test_later_copies_of_passages_are_removed(spark):
     rng = random.Random(6)
     line = lambda: " ".join(rng.choice(WORDS) for _ in range(9)) + "."
