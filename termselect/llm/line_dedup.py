@@ -1,34 +1,38 @@
 """Removal of passages of several lines that repeat anywhere in the corpus.
 
-Every text is cut into chunks of lines at boundaries that its content chooses: a
-line ends a chunk if the rolling hash over it and the line before it is smaller than
-those of its neighbours. That makes chunks of three lines on average and two at least.
-Inserting or deleting lines moves only the boundaries next to them, so a
-passage is cut alike wherever it stands.
-
-Chunks with equal hashes are compared byte for byte with the first occurrence (by
-doc_id, then position) and removed if they are equal; the first one stays. Only
-hashes and positions are shuffled for all documents; text only for chunks whose
-hash repeats.
+A passage is two lines or more, or one long line. Every text is cut into its least
+passages, which overlap: one from each line on and one up to each line. However short
+a repeated passage is and whatever stands around it, its least passages repeat with it
+and cover all of its lines.
+
+Passages are told apart by 128-bit digests. The first occurrence (by doc_id, then
+position) stays, later ones are removed. Only digests and positions are shuffled,
+never text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import accumulate
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termselect.llm.words import read_documents
+from termselect.llm.words import WORD, read_documents
 from termselect.plans.materialize import materialize
 
 
 @dataclass(frozen=True)
 class LineChunks:
-    """The least chunk that can be removed."""
+    """The least passage that can be removed: lines that are not blank and their characters, or words of a single line."""
 
     min_lines: int = 2
     min_chars: int = 60
+    min_words: int = 50
 
 
 def _lines(text: Column) -> Column:
@@ -40,50 +44,75 @@ def _row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def chunks(lines: Column, rule: LineChunks) -> Column:
-    """Chunks of an array of lines: structs of start (from 1), lines and hash.
+def least_passages(text: str, rule: LineChunks) -> Iterator[tuple[int, int, bytes]]:
+    """The least passages of a text: first line (from 1), number of lines and digest.
 
-    Boundaries come from a rolling hash over two neighbouring line hashes; the last
-    line always ends a chunk.
+    From each line on, and up to each line, it is the shortest one that is long enough,
+    so together they cover any longer passage from its first line to its last.
     """
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("long")), hashes), lambda own, before: F.xxhash64(before, own))
-    own = F.slice(rolling, 1, F.size(lines))
-    before = F.concat(F.array(F.lit(-(2**63))), F.slice(own, 1, F.size(lines) - 1))
-    after = F.concat(F.slice(own, 2, F.size(lines)), F.array(F.lit(2**63 - 1)))
-    lowest = F.zip_with(F.zip_with(own, before, lambda h, b: h < b), F.zip_with(own, after, lambda h, a: h < a), lambda b, a: b & a)
-    ends = F.filter(F.transform(lowest, lambda low, i: F.when(low | (i + 1 == F.size(lines)), i + 1)), lambda line: line.isNotNull())
-    spans = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), ends, lambda last, end: F.struct((last + 1).alias("start"), (end - last).alias("lines"))
-    )
-    whole = F.transform(
-        F.filter(spans, lambda s: s["lines"] >= rule.min_lines),
-        lambda s: F.struct(s["start"].alias("start"), s["lines"].alias("lines"), F.slice(lines, s["start"], s["lines"]).alias("text")),
-    )
-    return F.transform(
-        F.filter(whole, lambda s: F.length(F.array_join(s["text"], "\n")) >= rule.min_chars),
-        lambda s: F.struct(s["start"].alias("start"), s["lines"].alias("lines"), F.xxhash64(s["text"]).alias("hash")),
-    )
+    lines = text.split("\n")
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    alone = {i for i in filled if len(lines[i]) >= 2 * rule.min_words - 1 and len(WORD.findall(lines[i])) >= rule.min_words}
+    ends = list(accumulate((len(lines[i]) + 1 for i in filled), initial=0))
+    found = {(i, i) for i in alone}
+    first = 0
+    for last in range(len(filled)):
+        before = first
+        while last - first + 1 >= rule.min_lines and ends[last + 1] - ends[first] > rule.min_chars:
+            first += 1
+        # Lines that are passages by themselves need no longer ones.
+        starts = range(min(before, max(first - 1, 0)), first)
+        found.update((filled[start], filled[last]) for start in starts if not alone.issuperset(filled[start : last + 1]))
+    for start, end in sorted(found):
+        yield start + 1, end - start + 1, blake2b("\n".join(lines[start : end + 1]).encode(), digest_size=16).digest()
+
+
+def _passages(rows: DataFrame, rule: LineChunks) -> DataFrame:
+    """Least passages of all rows (doc_id, key, text): columns digest and at, a struct of doc_id, key, start and lines."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, *passage) for i, text in enumerate(batch["text"]) for passage in least_passages(text.as_py(), rule)]
+            row, start, lines, digest = zip(*found) if found else ((), (), (), ())
+            own = pa.array(row, pa.int32())
+            columns = [batch["doc_id"].take(own), batch["key"].take(own), pa.array(start, pa.int32()), pa.array(lines, pa.int32()), pa.array(digest, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "start", "lines", "digest"])
+
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, key long, start int, lines int, digest binary"
+    return rows.mapInArrow(cut, schema).select("digest", F.struct("doc_id", "key", "start", "lines").alias("at"))
+
+
+def _joined(spans: Column) -> Column:
+    """Spans in order; those that touch or overlap become one."""
+
+    def join(rows: pd.Series) -> pd.Series:
+        joined = []
+        for own in rows:
+            merged: list[list[int]] = []
+            for start, end in sorted((s["start"], s["start"] + s["lines"]) for s in own):
+                if merged and start <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], end)
+                else:
+                    merged.append([start, end])
+            joined.append([{"start": start, "lines": end - start} for start, end in merged])
+        return pd.Series(joined, dtype=object)
+
+    return F.pandas_udf(join, "array<struct<start int, lines int>>")(spans)
 
 
 def repeated_chunks(docs: DataFrame, rule: LineChunks = LineChunks()) -> DataFrame:
-    """The later copies of chunks: one row per document that has some.
+    """The later copies of passages: one row per document that has some.
 
     Columns: key (of doc_id and text) and spans, an array of structs start (line
-    number from 1) and lines, in order. Null and empty texts have no chunks.
+    number from 1) and lines, in order, neither touching nor overlapping. Null and empty
+    texts have none. A copy that overlaps the first occurrence stays with it.
     """
-    rows = docs.select("doc_id", "text").where("text is not null").withColumn("key", _row_key(F.col("doc_id"), F.col("text")))
-    found = rows.withColumn("split", _lines(F.col("text"))).select("doc_id", "key", F.explode(chunks(F.col("split"), rule)).alias("c"))
-    found = materialize(found.select("key", F.col("c.hash").alias("hash"), F.struct("doc_id", "key", "c.start", "c.lines").alias("at")))
-    first = found.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last")
-    repeated = found.join(first.select("hash", "first"), "hash")
-
-    own = repeated.groupBy("key").agg(F.collect_set(F.struct("hash", "at.start", "at.lines", (F.col("at") == F.col("first")).alias("is_first"))).alias("own"))
-    texts = rows.dropDuplicates(["key"]).join(own, "key").select("key", _lines(F.col("text")).alias("split"), F.explode("own").alias("c"))
-    texts = materialize(texts.select("key", "c.*", F.array_join(F.slice("split", F.col("c.start"), F.col("c.lines")), "\n").alias("passage")))
-    originals = texts.where("is_first").select("hash", F.col("passage").alias("original"))
-    equal = texts.where("not is_first").join(originals, "hash").where("passage = original")
-    return equal.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("spans"))
+    rows = docs.where("text is not null").select("doc_id", _row_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
+    found = materialize(_passages(rows, rule))
+    first = found.groupBy("digest").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last")
+    copies = found.join(first.select("digest", "first"), "digest").where("at.key <> first.key or at.start >= first.start + first.lines")
+    spans = copies.groupBy("at.key").agg(F.collect_set(F.struct("at.start", "at.lines")).alias("spans"))
+    return spans.select("key", _joined(F.col("spans")).alias("spans"))
 
 
 def _with_spans(docs: DataFrame, rule: LineChunks) -> DataFrame:

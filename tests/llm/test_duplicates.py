@@ -106,6 +106,29 @@ def test_later_copies_of_passages_are_removed(spark):
     assert 9 not in kept or len(kept[9]["text"]) < len(rows[0][1]) / 3
 
 
+def test_short_passages_are_removed_whole(spark):
+    rng = random.Random(13)
+    line = lambda words: " ".join(rng.choice(WORDS) for _ in range(words)) + "."
+    passages = [[line(60)]] + [[line(rng.choice([3, 25, 60])) for _ in range(n)] + [line(25)] for n in (1, 2, 3, 4, 5) for _ in range(8)]
+    passages += [["- " + line(4) for _ in range(6)], [line(12), "", line(12)]]
+    rows, own = [], {}
+    for passage in passages:
+        for _ in range(2):
+            own[len(rows)] = [line(12) for _ in range(6)]
+            rows.append((len(rows), "\n".join(own[len(rows)][:3] + passage + own[len(rows)][3:])))
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        assert kept[i] == ("\n".join(own[i]) if i % 2 else text)
+
+
+def test_lines_next_to_their_own_copy_stay(spark):
+    line = "The same line stands here again and again, for all to read."
+    # A single short line that repeats elsewhere is no passage.
+    rows = [(1, "\n".join([line] * 5)), (2, "It rained.\n\n" + line + "\n\nIt snowed.")]
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: line + "\n" + line, 2: rows[1][1]}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).count() == repeated_strings(empty).count() == drop_repeated_lines(empty).count() == 0
