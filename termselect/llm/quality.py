@@ -2,8 +2,8 @@
 
 Each line is held against three rules and removed if it fails one:
 
-* punctuation: prose has sentences that end, and does not hang symbols or doubled
-  exclamation marks on its words;
+* punctuation: prose has sentences that end, on the line or, where lines are wrapped,
+  on one that follows, and does not hang symbols or doubled exclamation marks on its words;
 * navigation: menus are short labels between separators;
 * boilerplate: notices about cookies, scripts, rights and the like.
 
@@ -64,11 +64,34 @@ class QualityRules:
     menu_separators: int = 2
     menu_words: float = 3.0  # words between separators, on average
     max_lost: float = 0.5  # words of the document on removed lines
+    min_width: int = 40  # characters of the longest line of a wrapped paragraph
+
+    def goes_on(self, line: str, words: list[str], following: list[str], width: int) -> bool:
+        """Whether a sentence without an end on its line goes on in the following one.
+
+        It does if that starts in lower case, or if its first word did not fit on the line.
+        """
+        if len(words) > self.menu_words and following[0].lstrip("'\"“‘«([")[:1].islower():
+            return True
+        return width >= self.min_width and len(line.rstrip()) + 1 + len(following[0]) > width
+
+    def ended(self, lines: list[tuple[str, list[str]]]) -> list[bool]:
+        """For each line and its words, whether a sentence ends on it or its sentence ends on a following line.
+
+        A line without words ends a paragraph, and no sentence goes on beyond it.
+        """
+        ended = [SENTENCE_END.search(line) is not None for line, _ in lines]
+        start = 0
+        for end in [i for i, (_, words) in enumerate(lines) if not words] + [len(lines)]:
+            if not all(ended[start:end]):
+                width = max(len(line.rstrip()) for line, _ in lines[start:end])
+                for i in range(end - 2, start - 1, -1):
+                    ended[i] = ended[i] or (ended[i + 1] and self.goes_on(*lines[i], lines[i + 1][1], width))
+            start = end + 1
+        return ended
 
     def line_passes(self, line: str, words: list[str]) -> bool:
-        """Whether a line with at least one word is kept."""
-        if not SENTENCE_END.search(line):
-            return False
+        """Whether a line with at least one word, whose sentence ends, is kept."""
         if any(c in line for c in SYMBOLS) or "!!" in line or "??" in line:
             decorated = sum(not w.isalnum() and ("!!" in w or "??" in w or any(c in w for c in SYMBOLS)) for w in words)
             if decorated > self.max_decorated * len(words):
@@ -107,12 +130,13 @@ def repeated_words(texts: list[list[str]]) -> np.ndarray:
 
 def measure(texts: list[str | None], rules: QualityRules) -> list[tuple]:
     """Counts of each text, whether it fails the base rules, the verdict and the cleaned text."""
-    lines = [[(line, found) for line in (text or "").split("\n") if (found := WORD.findall(line))] for text in texts]
+    every = [[(line, WORD.findall(line)) for line in (text or "").split("\n")] for text in texts]
+    lines = [[(line, found) for line, found in own if found] for own in every]
     words = [[w for _, found in own for w in found] for own in lines]
     rows = []
-    for text, own, found, repeated in zip(texts, lines, words, repeated_words(words).tolist()):
+    for text, split, own, found, repeated in zip(texts, every, lines, words, repeated_words(words).tolist()):
         failed = len(found) < rules.min_words or 100 * repeated > rules.max_repeated_percent * len(found)
-        kept = [(line, part) for line, part in own if rules.line_passes(line, part)]
+        kept = [(line, part) for (line, part), ended in zip(split, rules.ended(split)) if part and ended and rules.line_passes(line, part)]
         lost = len(found) - sum(len(part) for _, part in kept)
         rows.append(
             (

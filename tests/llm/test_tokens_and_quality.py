@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termselect.llm.bpe import BpeCodec, default_tokenizer
-from termselect.llm.quality import clean_documents, quality, repeated_words
+from termselect.llm.quality import QualityRules, clean_documents, measure, quality, repeated_words
 
 # Made-up texts with special tokens, marks, long runs and scripts of several kinds.
 TEXTS = [
@@ -53,6 +54,17 @@ def test_lines_are_cleaned_before_documents_are_judged(spark):
     assert "Home" not in kept[0]["text"] and "cookies" not in kept[0]["text"] and "lake" in kept[0]["text"]
 
 
+def test_wrapped_prose_is_kept_whole():
+    sentence = "In the spring of that year the river rose higher than anyone in the valley could remember, and the Old Mill, "
+    sentence += "which Tom Baker and his sons had only just repaired with timber from Upper Marsh, stood under water for most of a week."
+    rows = textwrap.wrap(sentence, 60)
+    # Made-up page: menus and a headline around the prose.
+    menu = ["Home", "Shop", "News and Events"]
+    text = "\n".join([*menu, "The Flood of the Century", *rows, "", *menu, ""])
+    cleaned = measure([text], QualityRules())[0]
+    assert cleaned[6] and cleaned[8].split("\n") == rows
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert empty.select(quality(F.col("text"))).count() == 0
