@@ -33,6 +33,88 @@ License for more details."""
 MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. """
+
+BSD_THIRD_TERM = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY
+THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+
+GPL1_NOTICE = GPL3_NOTICE.replace("version 3 of the License", "version 1")
+GPL2_NOTICE = GPL3_NOTICE.replace("version 3", "version 2")
+LGPL3_NOTICE = GPL3_NOTICE.replace("General", "Lesser General")
+LGPL2_NOTICE = GPL2_NOTICE.replace("General", "Library General").replace("program", "library")
+LGPL21_NOTICE = LGPL3_NOTICE.replace("program", "library").replace("version 3", "version 2.1")
+
+# The full texts are known by how they begin.
+APACHE20_OPENING = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION,
+AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and distribution
+as defined by Sections 1 through 9 of this document. "Licensor" shall mean the copyright owner or entity authorized by
+the copyright owner that is granting the License. "Legal Entity" shall mean the union of the acting entity and all
+other entities that control, are controlled by, or are under common control with that entity. For the purposes of this
+definition, "control" means (i) the power, direct or indirect, to cause the direction or management of such entity,
+whether by contract or otherwise, or (ii) ownership of fifty percent (50%) or more of the outstanding shares, or (iii)
+beneficial ownership of such entity. "You" (or "Your") shall mean an individual or Legal Entity exercising permissions
+granted by this License. "Source" form"""
+
+GPL2_OPENING = """GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc., 51 Franklin
+Street, Fifth Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim copies of this
+license document, but changing it is not allowed. Preamble The licenses for most software are designed to take away
+your freedom to share and change it. By contrast, the GNU General Public License is intended to guarantee your freedom
+to share and change free software--to make sure the software is free for all its users. This General Public License
+applies to most of the Free Software Foundation's software and to any other program whose authors commit to using it.
+(Some other Free Software Foundation software is covered by the GNU Lesser General Public License instead.) You can
+apply it to your programs, too. When we speak of free software, we are referring to freedom,"""
+
+GPL3_OPENING = """GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.
+<https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed. Preamble The GNU General Public License is a free, copyleft license for software and other kinds of
+works. The licenses for most software and other practical works are designed to take away your freedom to share and
+change the works. By contrast, the GNU General Public License is intended to guarantee your freedom to share and
+change all versions of a program--to make sure it remains free software for all its users. We, the Free Software
+Foundation, use the GNU General Public License for most of our software; it applies also to any other work released
+this way by its authors. You can apply it to your programs, too. When we speak of free"""
+
+LGPL21_OPENING = """GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc.
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA Everyone is permitted to copy and distribute verbatim
+copies of this license document, but changing it is not allowed. [This is the first released version of the Lesser
+GPL. It also counts as the successor of the GNU Library Public License, version 2, hence the version number 2.1.]
+Preamble The licenses for most software are designed to take away your freedom to share and change it. By contrast,
+the GNU General Public Licenses are intended to guarantee your freedom to share and change free software--to make sure
+the software is free for all its users. This license, the Lesser General Public License, applies to some specially
+designated software packages--typically libraries--of the Free Software Foundation and other authors who decide to use
+it. You can"""
+
+LGPL3_OPENING = """GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.
+<https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed. This version of the GNU Lesser General Public License incorporates the terms and conditions of
+version 3 of the GNU General Public License, supplemented by the additional permissions listed below. 0. Additional
+Definitions. As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and the "GNU
+GPL" refers to version 3 of the GNU General Public License. "The Library" refers to a covered work governed by this
+License, other than an Application or a Combined Work as defined below. An "Application" is any work that makes use of
+an interface provided by the Library, but which is not otherwise based on the Library. Defining a subclass of"""
+
+MPL20_OPENING = """Mozilla Public License Version 2.0 ================================== 1. Definitions -------------- 1.1. "Contributor"
+means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software. 1.2.
+"Contributor Version" means the combination of the Contributions of others (if any) used by a Contributor and that
+particular Contributor's Contribution. 1.3. "Contribution" means Covered Software of a particular Contributor. 1.4.
+"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in Exhibit A, the
+Executable Form of such Source Code Form, and Modifications of such Source Code Form, in each case including portions
+thereof. 1.5. "Incompatible With Secondary Licenses" means (a) that the initial Contributor has attached the notice
+described in Exhibit B to the Covered Software; or (b) that the Covered Software was made available under the terms of
+version 1.1 or earlier of the License, but not also under the terms of a"""
+
 TEMPLATES = (
     ("MIT", MIT_TEXT),
     ("MIT", "Released under the MIT License."),
@@ -47,4 +129,18 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("BSD-2-Clause", BSD_TERMS + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_TERMS + BSD_THIRD_TERM + BSD_DISCLAIMER),
+    ("GPL-1.0", GPL1_NOTICE),
+    ("GPL-2.0", GPL2_NOTICE),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.0", LGPL2_NOTICE),
+    ("LGPL-2.1", LGPL21_NOTICE),
+    ("LGPL-3.0", LGPL3_NOTICE),
+    ("Apache-2.0", APACHE20_OPENING),
+    ("GPL-2.0", GPL2_OPENING),
+    ("GPL-3.0", GPL3_OPENING),
+    ("LGPL-2.1", LGPL21_OPENING),
+    ("LGPL-3.0", LGPL3_OPENING),
+    ("MPL-2.0", MPL20_OPENING),
 )

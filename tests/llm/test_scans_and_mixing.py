@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termselect.llm.automaton import FormatAutomaton
 from termselect.llm.fingerprint import PIECE, _cells, likeness, paragraph_digests
-from termselect.llm.licence_texts import MIT_TEXT
+from termselect.llm.licence_texts import BSD_DISCLAIMER, BSD_TERMS, BSD_THIRD_TERM, GPL2_NOTICE, GPL3_NOTICE, MIT_TEXT
 from termselect.llm.licences import licence_matches
 from termselect.llm.mixing import mix_sources, take_copies
 from termselect.llm.personal_data import KINDS, find_personal_data, sanitise
@@ -23,6 +23,23 @@ def test_licences(spark):
     assert [set(r["l"]) for r in found] == [{"MIT"}, {"CC-BY-NC-4.0"}, set(), set(), set()]
 
 
+def test_licences_across_lines_and_inside_them(spark):
+    breaks = lambda text, *starts: re.sub("(" + "|".join(starts) + ")", r"\n\n\1", text)
+    texts = {
+        "Copyright 2020 Ann\n\n" + breaks(MIT_TEXT, "The above", "THE SOFTWARE IS") + "\n": {"MIT"},
+        "# Tool\n\n" + breaks(GPL3_NOTICE, "This program is distributed") + "\n\nIt rained.": {"GPL-3.0"},
+        breaks(GPL2_NOTICE, "This program is distributed"): {"GPL-2.0"},
+        breaks(BSD_TERMS + BSD_DISCLAIMER, "1\\.", "2\\.", "THIS"): {"BSD-2-Clause"},
+        breaks(BSD_TERMS + BSD_THIRD_TERM + BSD_DISCLAIMER, "1\\.", "2\\.", "3\\.", "THIS"): {"BSD-3-Clause"},
+        "The GNU General Public License is the GNU General Public License. " * 3 + GPL3_NOTICE: {"GPL-3.0"},
+        "Copyright 2020 Ann. Released under the MIT License.": {"MIT"},
+        "Ann's photos. Licensed under CC BY 4.0. Tom's are not.\nLicensed under CC BY-SA 4.0.": {"CC-BY-4.0", "CC-BY-SA-4.0"},
+        "Licensed under CC BY 3.0, and the software is provided to any person.": set(),
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licence_matches(F.col("text"))["licence"].alias("l")).collect()
+    assert {r["text"]: set(r["l"]) for r in found} == texts
+
+
 def test_likeness_is_the_shared_part_of_paragraphs(spark):
     rng = random.Random(2)
     line = lambda: " ".join(rng.choice(string.ascii_lowercase) * 3 for _ in range(8))
