@@ -4,7 +4,8 @@ Top-k is ``row_number`` over a window by category, ordered by score
 descending and then term ascending (code-point order), cut at k. Spark plans
 this with a partial ``WindowGroupLimit`` before the shuffle, so each task sends
 at most k rows per category and a large category never gathers all its
-scored pairs in one task.
+scored pairs in one task. Spark leaves that partial cut out for k over 1,000, so
+``first_rows`` then cuts equal shares of each category before the final ranking.
 """
 
 from __future__ import annotations
@@ -17,6 +18,25 @@ from termselect.plans.materialize import materialize
 
 DEFAULT_K = 75
 
+# Largest cut for which Spark itself limits the rows of each task before the shuffle.
+PARTIAL_CUT_LIMIT = 1000
+SHARES = 64
+
+
+def first_rows(df: DataFrame, by: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in the column ``rank``.
+
+    No task ever sorts a whole large group: up to 1,000 rows Spark cuts each task's rows
+    before the shuffle; beyond that the group is dealt out to shares by a hash of its rows,
+    each share is cut to k rows, and only those are ranked together.
+    """
+    if k > PARTIAL_CUT_LIMIT:
+        share = "share of the group"
+        dealt = df.withColumn(share, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(SHARES)))
+        within = Window.partitionBy(*by, share).orderBy(*order)
+        df = dealt.withColumn(rank, F.row_number().over(within)).where(F.col(rank) <= k).drop(rank, share)
+    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(rank) <= k)
+
 
 def _score_order(scores: DataFrame) -> list[Column]:
     if all(k in scores.columns for k in (KEY_WHOLE, KEY_FRAC, KEY_FRAC2)):
@@ -33,11 +53,10 @@ def rank_scores(scores: DataFrame, by: list[str] | None = None, k: int | None =
     """
     by = by or []
     valid = scores.filter(F.col("category").isNotNull() & F.col("term").isNotNull() & F.col("chi2").isNotNull())
-    w = Window.partitionBy(*by, "category").orderBy(*_score_order(valid))
-    ranked = valid.withColumn("rank", F.row_number().over(w))
     if k is not None:
-        ranked = ranked.filter(F.col("rank") <= k)
-    return ranked
+        return first_rows(valid, [*by, "category"], _score_order(valid), k)
+    w = Window.partitionBy(*by, "category").orderBy(*_score_order(valid))
+    return valid.withColumn("rank", F.row_number().over(w))
 
 
 def top_terms(scores: DataFrame, k: int = DEFAULT_K, by: list[str] | None = None) -> DataFrame:

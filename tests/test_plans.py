@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from termselect.operators.counts import marked_pair_counts
 from termselect.operators.report import report
-from termselect.operators.selection import top_terms
+from termselect.operators.selection import first_rows, top_terms
 from termselect.operators.text import labeled_documents
 from termselect.plans import jobs
 from termselect.plans.term_selection import score_documents
@@ -47,3 +48,18 @@ def test_score_printing_runs_after_the_cut(spark, folder):
     limit_at = plan.find("WindowGroupLimit")
     # Plans print top-down: the UDF sits above (is evaluated after) the top-k cut.
     assert python_at != -1 and limit_at != -1 and python_at < limit_at
+
+
+def test_large_cuts_rank_no_whole_category_in_one_task(spark):
+    rows = [(c, i * 7919 % 3000, f"t{i:04}") for c in ("a", "b") for i in range(3000)]
+    scores = spark.createDataFrame(rows, "category string, score int, term string")
+    order = [F.desc("score"), F.asc("term")]
+    for k in (1000, 1001):
+        cut = first_rows(scores, ["category"], order, k)
+        got = {(r.category, r.term): r["rank"] for r in cut.collect()}
+        wanted = {(c, t): i for c in "ab" for i, (_, t) in enumerate(sorted((-s, t) for d, s, t in rows if d == c)[:k], 1)}
+        assert got == wanted and cut.columns == [*scores.columns, "rank"]
+    # Each share of a category is cut before the categories are put together again.
+    plan = _plan(cut)
+    whole = plan.rfind("hashpartitioning(category")
+    assert plan.count("row_number()") == 2 and "share of the group" in plan[whole - 2000 :]
