@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,5 @@ def test_large_cuts_rank_no_whole_category_in_one_task(spark):
         wanted = {(c, t): i for c in "ab" for i, (_, t) in enumerate(sorted((-s, t) for d, s, t in rows if d == c)[:k], 1)}
         assert got == wanted and cut.columns == [*scores.columns, "rank"]
     # Each share of a category is cut before the categories are put together again.
-    plan = _plan(cut)
-    whole = plan.rfind("hashpartitioning(category")
-    assert plan.count("row_number()") == 2 and "share of the group" in plan[whole - 2000 :]
+    plan = _plan(first_rows(scores, ["category"], order, 1001))
+    assert re.search(r"hashpartitioning\(category#\d+, \d+\)(.|\n)*hashpartitioning\(category#\d+, share of the group", plan)
