@@ -48,7 +48,7 @@ _BASE = 0x9E3779B97F4A7C15
 BLOCK_CHARS = 1_000_000
 BLOCK_WORDS = 1_000_000
 # Phrases of one trie (about), and places of the map of frequent pairs less one.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 MAP_MASK = (1 << 26) - 1
 
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -171,23 +171,22 @@ def _pair_map(pairs: DataFrame) -> np.ndarray:
     return marked
 
 
-def _follow(texts: DataFrame, trie: Broadcast) -> DataFrame:
+def _follow(texts: DataFrame, trie: Broadcast, n_phrases: int) -> DataFrame:
     """How often each phrase of a trie occurs: lang, phrase, n. A null phrase counts all words of a language.
 
-    A task names a state once, when it first reaches it, and gives all counts at its end.
+    A task names a phrase once, when it first meets it, and gives all counts at its end.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(states, counts, langs=None, phrases=None) -> pa.RecordBatch:
-            none = pa.nulls(len(states), pa.string())
-            columns = [pa.array(states, pa.int64()), pa.array(counts, pa.int64())]
+        def rows(found, counts, langs=None, phrases=None) -> pa.RecordBatch:
+            none = pa.nulls(len(found), pa.string())
+            columns = [pa.array(found, pa.int64()), pa.array(counts, pa.int64())]
             columns += [none if langs is None else pa.array(langs, pa.string()), none if phrases is None else pa.array(phrases, pa.string())]
-            return pa.RecordBatch.from_arrays(columns, ["state", "n", "lang", "phrase"])
+            return pa.RecordBatch.from_arrays(columns, ["found", "n", "lang", "phrase"])
 
         phrases = trie.value
-        counts = np.zeros(len(phrases.base), np.int64)
-        named = np.zeros(len(phrases.base), bool)
-        place = np.zeros(len(phrases.base), np.int64)
+        counts, place = np.zeros((2, n_phrases), np.int64)
+        named = np.zeros(n_phrases, bool)
         words: dict[str, int] = {}
         for block in WordReader().blocks(batches):
             for lang, n in zip(block.langs, np.bincount(block.text, minlength=len(block.langs)).tolist()):
@@ -199,10 +198,10 @@ def _follow(texts: DataFrame, trie: Broadcast) -> DataFrame:
                 states = phrases.step(states, numbers[at + length - 1])
                 at, states = at[states >= 0], states[states >= 0]
                 full = phrases.ends[states]
-                counts += np.bincount(states[full], minlength=len(counts))
-                fresh = full & ~named[states]
-                place[states[fresh]] = at[fresh]
-                new = np.unique(states[fresh])
+                counts += np.bincount(full[full >= 0], minlength=n_phrases)
+                place[full[full >= 0]] = at[full >= 0]
+                new = np.unique(full[full >= 0])
+                new = new[~named[new]]
                 named[new] = True
                 first = place[new]
                 spans = zip(block.starts[first].tolist(), block.ends[first + length - 1].tolist())
@@ -215,9 +214,9 @@ def _follow(texts: DataFrame, trie: Broadcast) -> DataFrame:
         yield rows(reached, counts[reached])
         yield rows([-1] * len(words), list(words.values()), list(words))
 
-    found = texts.mapInArrow(run, "state long, n long, lang string, phrase string")
-    by_lang = F.when(F.col("state") < 0, F.col("lang"))
-    return found.groupBy("state", by_lang.alias("all")).agg(F.sum("n").alias("n"), F.max("lang").alias("lang"), F.max("phrase").alias("phrase")).select("lang", "phrase", "n")
+    found = texts.mapInArrow(run, "found long, n long, lang string, phrase string")
+    by_lang = F.when(F.col("found") < 0, F.col("lang"))
+    return found.groupBy("found", by_lang.alias("all")).agg(F.sum("n").alias("n"), F.max("lang").alias("lang"), F.max("phrase").alias("phrase")).select("lang", "phrase", "n")
 
 
 def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -237,7 +236,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
     for i in range(n_tries):
         own = candidates.where(F.pmod(F.xxhash64("w1", "w2"), F.lit(n_tries)) == i).toArrow()
         trie = context.broadcast(Trie(np.stack([own[c].to_numpy() for c in WORDS], axis=1)))
-        found.append(materialize(_follow(texts, trie)))
+        found.append(materialize(_follow(texts, trie, own.num_rows)))
     counts = reduce(DataFrame.unionByName, found).where("phrase is not null")
     return counts.where(F.col("n") >= least), found[0].where("phrase is null").select("lang", "n")
 

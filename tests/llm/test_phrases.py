@@ -68,12 +68,12 @@ def test_trie_holds_exactly_its_phrases():
     rng = np.random.default_rng(4)
     phrases = np.unique(rng.integers(1, 300, (3000, 3)), axis=0)
     phrases[rng.random(len(phrases)) < 0.3, 2] = 0
+    phrases = np.unique(phrases, axis=0)
     trie = Trie(phrases)
     tried = np.concatenate([phrases, rng.integers(1, 310, (3000, 3))])
     states = np.zeros(len(tried), np.int64)
-    wanted = {tuple(p[p != 0].tolist()) for p in phrases}
+    wanted = {tuple(p[p != 0].tolist()): i for i, p in enumerate(phrases)}
     for length in range(1, 4):
         states = np.where(states >= 0, trie.step(states, trie.numbers(tried[:, length - 1])), -1)
-        found = (states >= 0) & trie.ends[states]
-        assert found.tolist() == [tuple(p[:length].tolist()) in wanted for p in tried]
-    assert len({s for s in states.tolist() if s > 0}) <= len(wanted)
+        found = np.where(states >= 0, trie.ends[states], -1)
+        assert found.tolist() == [wanted.get(tuple(p[:length].tolist()), -1) for p in tried]
