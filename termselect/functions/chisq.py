@@ -89,6 +89,24 @@ def _upper_tail_1df(chi2: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+@F.pandas_udf(T.DoubleType())
+def _exact_score(n_tc: pd.Series, n_t: pd.Series, n_c: pd.Series, n: pd.Series) -> pd.Series:
+    out = []
+    for tc, t, c, total in zip(n_tc.tolist(), n_t.tolist(), n_c.tolist(), n.tolist()):
+        out.append(total * (total * tc - t * c) ** 2 / (t * (total - t) * c * (total - c)))
+    return pd.Series(out, dtype="float64")
+
+
+def exact_chi_square_col(n_tc, n_t, n_c, n) -> Column:
+    """The chi-square score as the double nearest to its exact value, for counts of any size.
+
+    ``chi_square_col`` rounds at every step and may miss the last bits. Here numerator
+    and denominator are whole numbers without a limit, divided once. Meant for selected
+    terms, not for every pair.
+    """
+    return _exact_score(*map(_c, (n_tc, n_t, n_c, n)))
+
+
 def p_value_col(chi2) -> Column:
     """Upper tail of the chi-square distribution with one degree of freedom.
 

@@ -152,6 +152,16 @@ def merge_counts(saved: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def retract_counts(saved: DataFrame, removed: DataFrame) -> DataFrame:
+    """The saved counts less those of documents that are taken out again.
+
+    A term, category or pair that no document has any more loses its row; the corpus size
+    keeps its row even at 0.
+    """
+    left = merge_counts(saved, removed.withColumn("n_docs", -F.col("n_docs")))
+    return left.filter((F.col("n_docs") > 0) | (F.col("kind") == "N"))
+
+
 def vocabulary_size(doc_terms: DataFrame, categories: DataFrame) -> DataFrame:
     """``category, n_terms`` per category (0 when it has no terms) plus a corpus row.
 

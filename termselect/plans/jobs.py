@@ -17,11 +17,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termselect.functions.chisq import p_value_col
-from termselect.functions.tokens import term_set
+from termselect.functions.chisq import exact_chi_square_col, p_value_col
+from termselect.functions.tokens import raw_tokens, term_set
 from termselect.operators import approx as A
 from termselect.operators import counts as C
 from termselect.operators import selection as S
+from termselect.operators.neighbours import collocations as _collocations
 from termselect.operators.report import category_lines as _category_lines
 from termselect.operators.report import report as _report
 from termselect.operators.scoring import (
@@ -35,7 +36,12 @@ from termselect.operators.scoring import (
 from termselect.operators import text as T
 from termselect.operators.text import class_label, labeled_documents
 from termselect.plans.classifier import train_and_evaluate
+from termselect.plans.erasure import erase_reviewers, save_corpus
+from termselect.plans.features import save_features
+from termselect.plans.matching import helpful_votes, suggest_categories
+from termselect.plans.matching import term_evidence as _term_evidence
 from termselect.plans.materialize import materialize, scratch_path, spread
+from termselect.plans.stability import selection_stability as _selection_stability
 from termselect.plans.staged import (
     StageFolders,
     count_stage,
@@ -350,6 +356,60 @@ def report_file(spark: SparkSession, folder: str) -> DataFrame:
     return read_report(spark, out)
 
 
+# ---------------------------------------------------------------- using the selected terms
+
+
+def review_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review encoded by the numbers of the dictionary terms it contains."""
+    encoded, _ = save_features(reviews(spark, folder), stopwords(spark, folder), scratch_path(spark, "features"), keep=["review_id"])
+    return encoded
+
+
+def missing_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for every review that has none, by the terms typical of each category."""
+    return suggest_categories(reviews(spark, folder), stopwords(spark, folder))
+
+
+def term_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The most helpful review behind every selected term, for editors to judge it by."""
+    return _term_evidence(reviews(spark, folder), helpful_votes(), stopwords(spark, folder))
+
+
+def selection_stability(spark: SparkSession, folder: str, n_folds: int = 5) -> DataFrame:
+    """How often each selected term is selected again with a fifth of the reviews left out."""
+    fold = F.pmod("review_id", F.lit(n_folds)).cast("int")
+    return _selection_stability(reviews(spark, folder), fold, n_folds, stopwords(spark, folder))
+
+
+def collocations(spark: SparkSession, folder: str, min_pairs: int = 5) -> DataFrame:
+    """Words that follow each other in the reviews more often than chance."""
+    return _collocations(tokenize_reviews(spark, folder), stopword_list_table(spark, folder), min_pairs=min_pairs)
+
+
+def name_free_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The top terms with every word of every reviewer's name left out, so that they name nobody."""
+    names = reviews(spark, folder).select(F.explode(raw_tokens("reviewer_name")).alias("word"))
+    words = names.unionByName(stopword_list_table(spark, folder)).distinct()
+    return S.top_terms(score_documents(labeled(spark, folder), stopword_table=words), K)
+
+
+def reviewer_erasure(spark: SparkSession, folder: str, last_letter: str = "7") -> DataFrame:
+    """The document counts after the reviewers whose id ends in a letter have withdrawn."""
+    words, corpus = stopwords(spark, folder), scratch_path(spark, "corpus")
+    save_corpus(reviews(spark, folder), words, corpus)
+    withdrawn = reviews(spark, folder, for_text=False).select("reviewer_id").where(F.col("reviewer_id").endswith(last_letter))
+    return erase_reviewers(spark, corpus, withdrawn, words)
+
+
+def huge_corpus_selection(spark: SparkSession, folder: str, n_docs: int = 150_000_000_000) -> DataFrame:
+    """The top terms from saved counts as large as those of a corpus of 150 billion documents."""
+    counts = materialize(count_families(spark, folder))
+    times = F.floor(F.lit(n_docs) / counts.where("kind = 'N'").select("n_docs").scalar()).cast("long")
+    saved = materialize(counts.withColumn("n_docs", F.col("n_docs") * times))
+    top = S.rank_scores(scores_from_counts(saved, keep_counts=True), k=K)
+    return top.select("category", "term", exact_chi_square_col("n_tc", "n_t", "n_c", "n").alias("chi2"), F.col("rank").cast("int").alias("rank"))
+
+
 # ---------------------------------------------------------------- other classes and subsets
 
 

@@ -45,7 +45,7 @@ def counts_from_lines(lines: DataFrame, stopwords: list[str] | None, line_col: s
     return count_families(docs, stopwords)
 
 
-def scores_from_counts(counts: DataFrame) -> DataFrame:
+def scores_from_counts(counts: DataFrame, keep_counts: bool = False) -> DataFrame:
     """Chi-square scores from a counts table (N, C, T and TC rows).
 
     n_t comes from the T rows by an equi-join on the term (broadcast when
@@ -58,7 +58,7 @@ def scores_from_counts(counts: DataFrame) -> DataFrame:
     observed = join_term_counts(pair_rows, term_rows)
     n_docs = counts.filter(F.col("kind") == "N").agg(F.sum("n_docs")).scalar()
     totals = counts.filter(F.col("kind") == "C").select("category", F.col("n_docs").alias("n_c")).withColumn("n", n_docs)
-    return chi_square(join_corpus_totals(observed, totals, totals_materialized=True))
+    return chi_square(join_corpus_totals(observed, totals, totals_materialized=True), keep_counts=keep_counts)
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,16 @@ def counted_pairs(
     return materialize(marked_pair_counts(docs, stopwords, "text", by or [], tokens_col))
 
 
+def without_words(counted: DataFrame, words: DataFrame) -> DataFrame:
+    """Counted pairs without those of the words in a table (column ``word``) of any length.
+
+    A term's counts don't depend on other terms, so stopwords can be taken out of the
+    counts instead of the text: the table is compared with the distinct pairs, not with
+    every token of the corpus. Marker rows stay.
+    """
+    return counted.join(words.select(F.col("word").alias("term")), "term", "left_anti").select(counted.columns)
+
+
 def split_counted(counted: DataFrame, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(observed pairs ``term, category, n_tc, n_t``, totals ``category, n_c, n``).
 
@@ -67,10 +77,21 @@ def score_documents(
     by: list[str] | None = None,
     keep_counts: bool = False,
     tokens_col: str | None = None,
+    stopword_table: DataFrame | None = None,
 ) -> DataFrame:
-    """Chi-square scores of every observed, non-degenerate pair of labelled documents."""
+    """Chi-square scores of every observed, non-degenerate pair of labelled documents.
+
+    Stopwords come as a list, which every task holds, or as a table (column ``word``) of
+    any length.
+    """
+    counted = counted_pairs(docs, stopwords, by, tokens_col)
+    return score_counted(counted if stopword_table is None else without_words(counted, stopword_table), by, keep_counts)
+
+
+def score_counted(counted: DataFrame, by: list[str] | None = None, keep_counts: bool = False) -> DataFrame:
+    """Chi-square scores from materialised pair counts with marker rows."""
     by = by or []
-    observed, totals = split_counted(counted_pairs(docs, stopwords, by, tokens_col), by)
+    observed, totals = split_counted(counted, by)
     # The totals come straight from the materialised pairs: counting them for
     # the broadcast check reads that table, not the text.
     joined = join_corpus_totals(observed, totals, by, totals_materialized=True)

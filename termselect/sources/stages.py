@@ -114,6 +114,13 @@ def completed_attempt(spark: SparkSession, stage_dir: str, made_for: str | None
     return f"{stage_dir.rstrip('/')}/{attempt}"
 
 
+def attempts(spark: SparkSession, stage_dir: str) -> list[str]:
+    """Folders of all tables written for the stage, unfinished and replaced ones included."""
+    fs, p = _fs(spark, stage_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(f"{stage_dir.rstrip('/')}/{name}" for name in names if name.startswith("attempt-"))
+
+
 def new_attempt(stage_dir: str) -> tuple[str, str]:
     """(attempt name, attempt folder) for a fresh write."""
     name = f"attempt-{uuid.uuid4().hex}"
