@@ -3,9 +3,9 @@
 Phrases of two to four words are counted per language in two steps.
 
 1. A search finds the candidates. Whatever occurs often has parts that occur as often,
-   so pairs are counted first, and longer phrases only where all their pairs are
-   frequent. Frequent pairs are marked in a bit map of fixed size: a pair that is marked
-   by chance costs work and changes no result.
+   so words are counted first, then pairs of frequent words, then longer phrases of
+   frequent pairs. What is frequent is marked in a bit map of fixed size: a mark by chance
+   costs work and changes no result.
 2. The candidates are laid out as double-array tries of bounded size, which are broadcast.
    A task follows all positions of its texts through a trie at once, word by word, and
    counts how often each state is reached. The counts of all tasks are added up.
@@ -47,7 +47,7 @@ _BASE = 0x9E3779B97F4A7C15
 # Letters of text hashed together, and words whose phrases are counted together.
 BLOCK_CHARS = 1_000_000
 BLOCK_WORDS = 1_000_000
-# Phrases of one trie (about), and places of the map of frequent pairs less one.
+# Phrases of one trie (about), and the places of a bit map less one.
 TRIE_PHRASES = 500_000
 MAP_MASK = (1 << 26) - 1
 
@@ -129,20 +129,27 @@ def _phrase_counts(hashes: np.ndarray, starts: np.ndarray, length: int) -> pa.Re
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, counts)], [*WORDS, "n"])
 
 
-def _frequent(texts: DataFrame, least: int, pair_map: Broadcast | None = None) -> DataFrame:
-    """Word hashes of the words and pairs that occur ``least`` times; given their map, of the longer phrases."""
+def _frequent(texts: DataFrame, least: int, lengths: tuple[int, ...], known: Broadcast | None = None) -> DataFrame:
+    """Word hashes of the phrases of some lengths that occur ``least`` times.
+
+    ``known`` marks the frequent words for a search of pairs, and the frequent pairs for
+    one of longer phrases; only phrases made of them are counted.
+    """
+
+    def marked(first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
+        bit = (first ^ second >> 7) & MAP_MASK
+        return known.value[bit >> 6] >> (bit & 63) & 1 == 1
 
     def count(hashes: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if pair_map is None:
+        if lengths == (1,):
             yield _phrase_counts(hashes, np.arange(len(hashes)), 1)
-            yield _phrase_counts(hashes, np.flatnonzero(pairs), 2)
             return
         at = np.flatnonzero(pairs)
-        bit = (hashes[at] ^ hashes[at + 1] >> 7) & MAP_MASK
-        pairs[at] = pair_map.value[bit >> 6] >> (bit & 63) & 1 == 1
-        whole = pairs
-        for length in range(3, LONGEST + 1):
-            whole = whole[:-1] & pairs[length - 2 :]
+        pairs[at] = marked(hashes[at]) & marked(hashes[at + 1]) if lengths == (2,) else marked(hashes[at], hashes[at + 1])
+        for length in lengths:
+            whole = pairs[: max(0, len(pairs) - length + 2)].copy()
+            for i in range(1, length - 1):
+                whole &= pairs[i : i + len(whole)]
             yield _phrase_counts(hashes, np.flatnonzero(whole), length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +168,10 @@ def _frequent(texts: DataFrame, least: int, pair_map: Broadcast | None = None) -
     return materialize(counted.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(WORDS))
 
 
-def _pair_map(pairs: DataFrame) -> np.ndarray:
-    """The bit map of some pairs. Its size is fixed, and so is what reaches the driver."""
+def _map_of(phrases: DataFrame) -> np.ndarray:
+    """The bit map of some words or pairs. Its size is fixed, and so is what reaches the driver."""
     bit = F.col("w1").bitwiseXOR(F.shiftright("w2", 7)).bitwiseAND(F.lit(MAP_MASK))
-    marks = pairs.select(bit.alias("bit")).select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("mark"))
+    marks = phrases.select(bit.alias("bit")).select(F.shiftright("bit", 6).alias("cell"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("mark"))
     cells = marks.groupBy("cell").agg(F.bit_or("mark").alias("marks")).toArrow()
     marked = np.zeros(MAP_MASK + 1 >> 6, np.int64)
     marked[cells["cell"].to_numpy()] = cells["marks"].to_numpy()
@@ -228,9 +235,10 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     context = docs.sparkSession.sparkContext
-    short = _frequent(texts, least)
-    pair_map = context.broadcast(_pair_map(short.where("w2 <> 0")))
-    candidates = short.unionByName(_frequent(texts, least, pair_map))
+    words = _frequent(texts, least, (1,))
+    pairs = _frequent(texts, least, (2,), context.broadcast(_map_of(words)))
+    longer = _frequent(texts, least, tuple(range(3, LONGEST + 1)), context.broadcast(_map_of(pairs)))
+    candidates = words.unionByName(pairs).unionByName(longer)
     n_tries = max(1, -(-candidates.count() // TRIE_PHRASES))
     found = []
     for i in range(n_tries):
