@@ -123,18 +123,28 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infi
 
 
 def _as_written(value: Column, line: Column, member: str) -> Column:
-    """The member's text with its numbers as they are written in the line.
-
-    Spark's parser gives numbers in its own notation (``1e-05`` becomes ``1.0E-5``).
-    Where a value may be or hold a number, the line is parsed once more with every
-    number outside of strings turned into a marked string, and the marks are taken
-    off again. Strings such as ``3D`` or ``5.0`` come through unchanged.
+    """The member's value: a string decoded, anything else as it is written in the line.
+
+    Spark's parser gives other values in a notation of its own: ``1e-05`` becomes
+    ``1.0E-5``, and escapes within arrays and objects are decoded. Where a value may not be
+    a string, the line is parsed once more with marks that tell and restore what was
+    written: U+0004 starts every string, member names included, U+0001 a number, which is
+    made a string, and U+0002 stands for the backslash of an escape (U+0003 and U+0005 for
+    a quote and a backslash behind it).
     """
-    marked = F.regexp_replace(line, rf'(?s)\G((?:[^"0-9NI-]|{_JSON_STRING})*+)({_JSON_NUMBER})', r'$1"\\u0001$2"')
-    again = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), SCAN_SCHEMA, _JSON_OPTIONS)[0][member]
-    written = F.regexp_replace(F.regexp_replace(again, r"^\x01", ""), r'"\\u0001([^"]*)"', "$1")
-    may_hold_number = value.rlike("^(?:" + _JSON_NUMBER + r")$|^[\[{]")
-    return F.when(may_hold_number | value.rlike(r"^-?[0-9.]+E-?[0-9]+$"), written).otherwise(value)
+    escapes = F.regexp_replace(line, r"(?s)\\(.)", r"\\u0002$1")
+    escapes = F.replace(F.replace(escapes, F.lit("\\u0002\\"), F.lit("\\u0002\\u0005")), F.lit('\\u0002"'), F.lit("\\u0002\\u0003"))
+    strings = F.regexp_replace(escapes, '"([^"]*+)"', r'"\\u0004$1"')
+    marked = F.regexp_replace(strings, rf'\G((?:[^"0-9NI-]|"[^"]*+")*+)({_JSON_NUMBER})', r'$1"\\u0001$2"')
+    schema = T.ArrayType(T.StructType([T.StructField(f"\x04{member}", T.StringType())]))
+    again = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), schema, _JSON_OPTIONS)[0][f"\x04{member}"]
+    other = F.regexp_replace(again, r'"\\u0001([^"]*)"', "$1")
+    for mark, written in (("\\u0004", ""), ("\\u0002\\u0003", '\\"'), ("\\u0002\\u0005", "\\\\"), ("\\u0002", "\\")):
+        other = F.replace(other, F.lit(mark), F.lit(written))
+    # A member name written with escapes is not found again; its value stays as parsed.
+    found = F.when(again.isNull() | again.startswith("\x04"), value).when(again.startswith("\x01"), F.substr(again, F.lit(2))).otherwise(other)
+    may_be_other = value.rlike("^\"?(?:" + _JSON_NUMBER + r')"?$|^[\[{]|^-?[0-9.]+E-?[0-9]+$')
+    return F.when(may_be_other, found).otherwise(value)
 
 
 def _category_of(value: Column, missing: str) -> Column:

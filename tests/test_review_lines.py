@@ -16,6 +16,13 @@ WRITTEN = [
     ('{"reviewText":{"a":1.50},"category":1.50}', "1.50", '{"a":1.50}'),
     ('{"category":1e-05,"reviewText":"say \\"2.50\\" \\\\"}', "1e-05", 'say "2.50" \\'),
     ('{"category":"[1.50] B","reviewText":true}', "[1.50] B", "true"),
+    ('{"category":NaN,"reviewText":Infinity}', "NaN", "Infinity"),
+    ('{"category":-Infinity,"reviewText":[NaN, "NaN"]}', "-Infinity", '[NaN,"NaN"]'),
+    ('{"category":"\\"NaN\\"","reviewText":"NaN"}', '"NaN"', "NaN"),
+    (r'{"category":["caf\u00e9"],"reviewText":"caf\u00e9"}', r'["caf\u00e9"]', "café"),
+    (r'{"category":["a\/b", "\\", "\\\"\\"],"reviewText":"a\/b"}', r'["a\/b","\\","\\\"\\"]', "a/b"),
+    (r'{"category":{"\u0061":1 , "n\n": [ "x\t" ]}}', r'{"\u0061":1,"n\n":["x\t"]}', ""),
+    (r'{"c\u0061tegory":["Toys"],"reviewText":"[\"1\"]"}', '["Toys"]', '["1"]'),
     ('{"category":"B","overall":-Infinity,"reviewText":"-INF"}', "B", "-INF"),
 ]
 
