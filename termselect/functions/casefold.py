@@ -4,8 +4,12 @@ Spark's ``lower`` is simple lower-casing, not case folding: it keeps ``ß``, fin
 sigma, the long s, the micro sign, ligatures and a few hundred other characters
 that full case folding (CaseFolding.txt, statuses C and F) maps elsewhere.
 
-The fold is built from three built-in functions so that it stays inside Spark's
-generated code, with no Python in the hot path:
+Texts without any of these characters, such as nearly all English ones, are only
+lower-cased. A text of ASCII letters is known by its length in bytes, any other by one
+scan for a character class.
+
+For the rest, the fold is built from three built-in functions so that it stays inside
+Spark's generated code, with no Python in the hot path:
 
 1. ``lower`` handles almost every character (and ASCII takes a fast path);
 2. one ``translate`` applies every one-to-one folding mapping to what is left;
@@ -86,21 +90,33 @@ def _plan():
     # character that lower-cases to one. A covering superset with a handful
     # of ranges keeps the scan cheap; the replacements do the exact work.
     raw = set(multi) | {ch for ch in _code_points() if len(ch.lower()) == 1 and ch.lower() in multi}
-    return src, dst, multi_items, _char_class(raw, merge_gap=256)
+    # Lower-casing folds the letters of the old blocks alone. The capital sigma depends on
+    # its place in the word, and newer letters may be unknown to the JVM.
+    unlike = {ch for ch in _code_points() if ch.lower() != ch.casefold()} | {ch for ch in [*single, *multi] if ord(ch) >= 0x530}
+    special = sorted(unlike | {"\u03a3", "\u0130"})
+    # Exact where accented Latin letters lie, few wide ranges beyond. The common punctuation
+    # marks from U+2000 on and the Han and Hangul letters lie between these.
+    borders = ["", "\u0130", "\u2000", chr(sys.maxunicode)]
+    blocks = [[ch for ch in special if start <= ch < end] for start, end in zip(borders, borders[1:])]
+    ranges = [_char_class(block, gap)[1:-1] for block, gap in zip(blocks, (1, 4096, 8192))]
+    special_class = f"[{''.join(ranges)}]"
+    return src, dst, multi_items, _char_class(raw, merge_gap=256), special_class
 
 
 def fold_case_col(col: Column | str) -> Column:
     """Full Unicode case folding of a string column; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    src, dst, multi_items, raw_multi_class = _plan()
-    folded = F.translate(F.lower(c), src, dst)
+    src, dst, multi_items, raw_multi_class, special_class = _plan()
+    lower = F.lower(c)
+    folded = F.translate(lower, src, dst)
     expanded = folded
     for key, value in multi_items:
         expanded = F.replace(expanded, F.lit(key), F.lit(value))
     # Only rows holding a character with a one-to-many folding need the chain
     # of replacements. The test reads the raw text, so the one-to-one fold is
     # computed once per row, in whichever branch is taken.
-    return F.when(c.rlike(raw_multi_class), expanded).otherwise(folded)
+    plain = (F.octet_length(c) == F.char_length(c)) | ~c.rlike(special_class)
+    return F.when(plain, lower).when(c.rlike(raw_multi_class), expanded).otherwise(folded)
 
 
 def white_space_class() -> str:
