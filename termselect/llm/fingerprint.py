@@ -126,14 +126,14 @@ def as_text(cells: Column) -> Column:
 def _neighbours(docs: DataFrame) -> DataFrame:
     """For each distinct row: the row that follows it by descending doc_id, and the length of the one before.
 
-    ``docs`` has doc_id, key and n_chars. The order is found by range partitions; what
+    ``docs`` has doc_id, key and n_chars; the row before comes with its doc_id. The order is found by range partitions; what
     follows the last row of each comes from a table with one row per partition. After
     the last row comes the first.
     """
     order = [F.col("doc_id").desc_nulls_last(), F.col("key")]
     ids = docs.select("doc_id", "key", "n_chars").dropDuplicates(["key"])
     ids = materialize(ids.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-    at = F.struct("key", "n_chars")
+    at = F.struct("key", "n_chars", "doc_id")
     inside = Window.partitionBy("part").orderBy(*order)
     near = ids.select("part", "key", F.lead("key").over(inside).alias("next"), F.lag(at).over(inside).alias("before"))
     first = near.where("before is null").select("part", F.col("key").alias("first"))
@@ -146,7 +146,7 @@ def _neighbours(docs: DataFrame) -> DataFrame:
         F.coalesce(F.lag("last").over(every), F.max_by("last", "part").over(whole)).alias("ahead"),
     )
     linked = near.join(edges, "part").select("key", F.coalesce("next", "after").alias("next"), F.coalesce("before", "ahead").alias("before"))
-    return materialize(linked.select("key", F.col("before.key").alias("before"), F.col("before.n_chars").alias("before_chars")))
+    return materialize(linked.select("key", F.col("before.key").alias("before"), F.col("before.n_chars").alias("n_chars"), F.col("before.doc_id").alias("doc_id")))
 
 
 def edit_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,14 +160,15 @@ def edit_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = read_documents(spark, folder).select("doc_id", text.alias("text"))
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.length("text").cast("long").alias("n_chars"))
-    order = _neighbours(docs)
-    sent = docs.join(order, "key").select(
-        F.col("before").alias("key"),
-        F.expr("substring(text, 1, cast(floor(before_chars / 3) as int))").alias("start"),
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    order = _neighbours(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.length("text").cast("long").alias("n_chars")))
+    # Both joins take the same two columns of the documents, so the texts are shuffled once.
+    sent = keyed.join(order, "key").select(
+        F.col("before").alias("key"), "doc_id", "n_chars",
+        F.expr("substring(text, 1, cast(floor(n_chars / 3) as int))").alias("start"),
         paragraph_digests(F.col("text")).alias("next"),
     )
-    both = docs.join(sent.dropDuplicates(["key"]), "key")
+    both = keyed.join(sent.dropDuplicates(["key"]), "key")
     edited = F.concat(F.expr("substring(text, 1, cast(n_chars - floor(n_chars / 3) as int))"), "start")
     both = both.select("doc_id", "n_chars", "text", edited.alias("edited"), "next")
     digests = materialize(
