@@ -4,8 +4,9 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. T
 those out is not enough if other words still tell whose they were: a rare name next to
 the same address in document after document. How strongly a term reveals an entity is
 estimated from the corpus as the information gained on it, ``log2(P(entity | term) /
-P(entity))``. Terms above the thresholds are found wherever they stand and replaced by a
-general label, like the data themselves.
+P(entity))``. The first probability is smoothed, so that a single line proves nothing.
+Terms above the thresholds are found wherever they stand and replaced by a general label,
+like the data themselves.
 
 Only SQL functions are used. Counts are combined before each shuffle.
 """
@@ -28,33 +29,48 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 TERM_SPLIT = r"[^\p{L}'’-]+"
+# Matches of a text whose positions are counted together; see ``spans``.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
 class Disclosure:
     """When a term reveals an entity."""
 
-    min_contexts: int = 3  # different lines in which the two stand together
-    min_share: float = 0.5  # documents with the term that have the entity beside it
+    min_share: float = 0.6  # smoothed probability of the entity where the term stands
     min_bits: float = 5.0  # information gained on the entity
-    min_letters: int = 4
+    min_letters: int = 3
 
 
 def spans(text: Column, pattern: Column | str) -> Column:
     """Matches of a pattern, leftmost and not overlapping: structs of start, end (code points) and value.
 
-    What stands between matches gives their positions.
+    What stands between matches gives their positions. They are counted in blocks, each
+    from where the one before ends, because adding to an array copies it.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    sized = lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))
+    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), sized)
+    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
     empty = F.from_json(F.lit("[]"), "array<struct<start int, end int, value string>>")
+    last = lambda ends, first: F.when(F.size(ends) > 0, F.element_at(ends, -1)).otherwise(first)
 
-    def add(found: Column, pair: Column) -> Column:
-        last = F.when(F.size(found) > 0, F.element_at(found, -1)["end"]).otherwise(0)
-        start = last + F.length(pair["gap"])
-        return F.concat(found, F.array(F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))))
+    def place(block: Column, offset: Column) -> Column:
+        def add(found: Column, pair: Column) -> Column:
+            start = last(found["end"], offset) + pair["gap"]
+            return F.concat(found, F.array(F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))))
 
-    return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), empty, add)
+        return F.aggregate(block, empty, add)
+
+    def place_blocks(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")), lambda i: F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)))
+        length = lambda block: F.aggregate(block, F.lit(0), lambda total, p: total + p["gap"] + F.length(p["value"]))
+        offsets = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + length(block))))
+        return F.flatten(F.zip_with(blocks, F.slice(offsets, F.lit(1), F.size(blocks)), place))
+
+    whole = lambda pairs: F.when(F.size(pairs) <= BLOCK, place(pairs, F.lit(0))).otherwise(place_blocks(pairs))
+    # An array of one element names the matches, so that they are searched for once.
+    return F.transform(F.array(pairs), whole)[0]
 
 
 def _digits(value: Column) -> Column:
@@ -94,26 +110,30 @@ def revealing_terms(rows: DataFrame, known: DataFrame, rule: Disclosure = Disclo
 
     ``rows`` has the key and text of all rows; ``known`` has key, text and found
     (``base_spans``) of those with personal data. An entity is a value of any kind.
-    A term is counted once for a document and, as a context, once for a line however
-    often the line is copied.
+
+    Evidence for a term is the number of different lines that it shares with the entity,
+    however often they are copied; evidence against it, the documents in which it stands
+    without the entity. Documents are counted for every term before anything is joined, so
+    a common word is one row of the join and not one for each of its documents.
     """
     entities = known.select("key", "text", F.explode(F.array_distinct(F.concat(*[F.col(f"found.{kind}.value") for kind in KINDS]))).alias("entity"))
     lines = entities.select("key", "entity", F.explode(F.filter(F.split("text", "\n"), lambda line: F.contains(line, F.col("entity")))).alias("line"))
     beside = lines.select("key", "entity", F.xxhash64("line").alias("line"), F.explode(_terms(F.replace("line", F.col("entity"), F.lit(" ")), rule)).alias("term"))
     beside = materialize(beside)
-    contexts = beside.select("entity", "term", "line").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-    common = contexts.where(F.col("contexts") >= rule.min_contexts).select("entity", "term")
-    together = materialize(beside.select("entity", "term", "key").distinct().join(common, ["entity", "term"]).groupBy("entity", "term").agg(F.count("*").alias("both")))
-
-    candidates = broadcast_if_small(together.select("term").distinct())
-    holders = materialize(rows.select("key", F.explode(_terms(F.col("text"), rule)).alias("term")).join(candidates, "term"))
-    with_term = holders.groupBy("term").agg(F.count("*").alias("with_term"))
+    count = lambda what: beside.select("entity", "term", what).distinct().groupBy("entity", "term")
+    lines_with_both = count("line").agg(F.count("*").alias("lines"))
+    together = count("key").agg(F.count("*").alias("both")).join(lines_with_both, ["entity", "term"])
+    # One line is half a proof at most.
+    together = materialize(together.where(F.col("lines") / (F.col("lines") + 1) >= rule.min_share))
+
+    terms = rows.select("key", F.explode(_terms(F.col("text"), rule)).alias("term"))
+    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = beside.select("entity", "key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     scored = together.join(with_term, "term").join(with_entity, "entity")
-    share = F.col("both") / F.col("with_term")
+    share = F.col("lines") / (F.col("lines") + F.col("with_term") - F.col("both") + 1)
     bits = F.log2(share * F.lit(rows.count()) / F.col("with_entity"))
-    revealing = scored.where((share >= rule.min_share) & (bits >= rule.min_bits)).select("term").distinct()
-    return holders.join(revealing, "term").groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    revealing = broadcast_if_small(scored.where((share >= rule.min_share) & (bits >= rule.min_bits)).select("term").distinct())
+    return terms.join(revealing, "term").groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:

@@ -13,7 +13,7 @@ from termselect.llm.fingerprint import PIECE, _cells, likeness, paragraph_digest
 from termselect.llm.licence_texts import BSD_DISCLAIMER, BSD_TERMS, BSD_THIRD_TERM, GPL2_NOTICE, GPL3_NOTICE, MIT_TEXT
 from termselect.llm.licences import licence_matches
 from termselect.llm.mixing import mix_sources, take_copies
-from termselect.llm.personal_data import KINDS, find_personal_data, sanitise
+from termselect.llm.personal_data import IP, KINDS, find_personal_data, sanitise, spans
 from termselect.llm.secret_scan import find_secrets
 
 
@@ -96,6 +96,24 @@ def test_terms_beside_an_address_are_generalised(spark):
     assert clean[105] == rows[11][1]
 
 
+def test_a_name_in_two_lines_is_revealing_and_in_copies_of_one_is_not(spark):
+    # Made-up names and addresses.
+    rows = [(0, "Ask Ixil Quorra at q@x.example"), (1, "Quorra answers mail to q@x.example today")]
+    rows += [(10 + i, "Vimbo wrote from v@x.example") for i in range(5)]
+    rows += [(100 + i, f"Ask at item {i}: answers and mail from today, wrote to") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["terms"]] for r in find_personal_data(docs).select("row.doc_id", "terms").collect()}
+    assert {i: terms for i, terms in found.items() if terms} == {0: ["Quorra"], 1: ["Quorra"]}
+    assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_positions_of_many_matches(spark):
+    for n in (127, 128, 129, 3000):
+        text = spark.createDataFrame([("é 1.2.3.4 " * n,)], "text string")
+        found = text.select(spans(F.col("text"), IP).alias("s")).first()["s"]
+        assert [(s["start"], s["end"]) for s in found] == [(10 * i + 2, 10 * i + 9) for i in range(n)]
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, "w " * rng.randrange(1, 200), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(900)] + [(1000, None, "a"), (1001, "", "d")]
