@@ -41,6 +41,7 @@ from termselect.plans.features import save_features
 from termselect.plans.matching import helpful_votes, suggest_categories
 from termselect.plans.matching import term_evidence as _term_evidence
 from termselect.plans.materialize import materialize, scratch_path, spread
+from termselect.plans.phrase_selection import select_terms_and_phrases
 from termselect.plans.stability import selection_stability as _selection_stability
 from termselect.plans.staged import (
     StageFolders,
@@ -52,6 +53,7 @@ from termselect.plans.staged import (
     top_stage,
 )
 from termselect.plans.term_selection import counted_pairs, score_documents, select_terms, split_counted
+from termselect.plans.trends import rising_terms as _rising_terms
 from termselect.sources.report_file import read_report, write_report
 from termselect.sources.review_lines import quarantine_review_lines, scan_reviews, typed_reviews
 from termselect.sources.stages import COUNTS_SCHEMA, completed_attempt, load_stage, mark_complete, new_attempt, save_stage
@@ -386,6 +388,11 @@ def collocations(spark: SparkSession, folder: str, min_pairs: int = 5) -> DataFr
     return _collocations(tokenize_reviews(spark, folder), stopword_list_table(spark, folder), min_pairs=min_pairs)
 
 
+def phrase_term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The top terms with fixed phrases of two words competing with single words."""
+    return select_terms_and_phrases(reviews(spark, folder), stopwords(spark, folder))
+
+
 def name_free_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The top terms with every word of every reviewer's name left out, so that they name nobody."""
     names = reviews(spark, folder).select(F.explode(raw_tokens("reviewer_name")).alias("word"))
@@ -413,9 +420,19 @@ def huge_corpus_selection(spark: SparkSession, folder: str, n_docs: int = 150_00
 # ---------------------------------------------------------------- other classes and subsets
 
 
+def _day(col: str = "unix_review_time"):
+    """UTC day of a time in seconds since 1970."""
+    return F.date_from_unix_date(F.floor(F.col(col) / 86400).cast("int"))
+
+
 def _year(col: str = "unix_review_time"):
     """UTC calendar year of a time in seconds since 1970."""
-    return F.year(F.date_from_unix_date(F.floor(F.col(col) / 86400).cast("int"))).cast("int")
+    return F.year(_day(col)).cast("int")
+
+
+def rising_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a category's reviews suddenly use more often than in the year before."""
+    return _rising_terms(reviews(spark, folder), _day(), stopwords(spark, folder))
 
 
 def rating_term_selection(spark: SparkSession, folder: str) -> DataFrame:
