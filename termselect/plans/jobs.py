@@ -36,6 +36,7 @@ from termselect.operators.scoring import (
 from termselect.operators import text as T
 from termselect.operators.text import class_label, labeled_documents
 from termselect.plans.classifier import train_and_evaluate
+from termselect.plans.dictionary_size import accuracy_by_dictionary_size as _accuracy_by_dictionary_size
 from termselect.plans.erasure import erase_reviewers, save_corpus
 from termselect.plans.features import save_features
 from termselect.plans.matching import helpful_votes, suggest_categories
@@ -724,3 +725,8 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of naive Bayes on the selected dictionary terms."""
     return train_and_evaluate(reviews(spark, folder), stopwords=stopwords(spark, folder))
+
+
+def accuracy_by_dictionary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy with dictionaries of 5 to 200 terms per category; a fifth of the reviews is for testing."""
+    return _accuracy_by_dictionary_size(reviews(spark, folder), F.pmod("review_id", F.lit(5)) == 0, stopwords(spark, folder))
