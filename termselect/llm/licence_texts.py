@@ -57,6 +57,8 @@ LGPL3_NOTICE = GPL3_NOTICE.replace("General", "Lesser General")
 LGPL2_NOTICE = GPL2_NOTICE.replace("General", "Library General").replace("program", "library")
 LGPL21_NOTICE = LGPL3_NOTICE.replace("program", "library").replace("version 3", "version 2.1")
 
+AGPL3_NOTICE = GPL3_NOTICE.replace("General", "Affero General")
+
 # The full texts are known by how they begin.
 APACHE20_OPENING = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION,
 AND DISTRIBUTION 1. Definitions. "License" shall mean the terms and conditions for use, reproduction, and distribution
@@ -143,4 +145,10 @@ TEMPLATES = (
     ("LGPL-2.1", LGPL21_OPENING),
     ("LGPL-3.0", LGPL3_OPENING),
     ("MPL-2.0", MPL20_OPENING),
+    ("AGPL-3.0", AGPL3_NOTICE),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 )

@@ -21,6 +21,8 @@ from termselect.llm.words import read_documents
 
 THRESHOLD = 0.8
 SHORT = 20  # word pairs of a short notice
+# A licence that a text denies: without these words the notice is not like a template.
+DENIED = r"\bnot\s++(?:licensed|released)\s++under(?:\s++(?:the|an?|cc)\b)?"
 NOT_A_WORD = "[^a-z0-9.]+|\\.(?![0-9])"
 
 
@@ -31,12 +33,16 @@ def template_pairs(text: str) -> list[str]:
 
 
 def _templates(threshold: float) -> Column:
-    """The templates with the number of their pairs that a text needs at least."""
+    """The templates with the number of their pairs that a text needs at least, and those it must have.
+
+    A short notice of another version differs in one pair only, so the version has to be there.
+    """
     rows = []
     for name, text in TEMPLATES:
         pairs = template_pairs(text)
-        rows.append({"name": name, "least": math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9), "pairs": pairs})
-    return F.from_json(F.lit(json.dumps(rows)), "array<struct<name string, least int, pairs array<string>>>")
+        must = [p for p in pairs if re.search(" [0-9.]+$", p)] if len(pairs) <= SHORT else []
+        rows.append({"name": name, "must": must, "least": math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9), "pairs": pairs})
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<name string, must array<string>, least int, pairs array<string>>>")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,7 +88,8 @@ def licence_matches(text: Column, threshold: float = THRESHOLD) -> Column:
     """
     templates = _templates(threshold)
     known = F.from_json(F.lit(json.dumps(sorted({p for _, t in TEMPLATES for p in template_pairs(t)}))), "array<string>")
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_A_WORD), lambda w: w != "")
+    claimed = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), DENIED, "not")
+    words = F.filter(F.split(claimed, NOT_A_WORD), lambda w: w != "")
 
     def compare(pairs: Column, t: Column, window: Column) -> Column:
         part = F.slice(pairs, window["start"] + 1, window["end"] - window["start"] + 1)
@@ -90,6 +97,7 @@ def licence_matches(text: Column, threshold: float = THRESHOLD) -> Column:
         # A single word tells versions apart in a short notice, so one that lacks some words does not count as shorter.
         length = F.when(size <= SHORT, F.greatest(F.size(own), size)).otherwise(F.size(own))
         dice = 2.0 * F.size(F.array_intersect(own, t["pairs"])) / (length + size)
+        dice = F.when(F.size(F.array_except(t["must"], own)) == 0, dice).otherwise(0.0)
         words = F.concat_ws(" ", F.transform(part, lambda p: F.substring_index(p, " ", 1)), F.substring_index(F.element_at(part, -1), " ", -1))
         return F.struct(dice.alias("dice"), t["name"].alias("licence"), words.alias("part"), window["start"].alias("start"), window["end"].alias("end"))
 

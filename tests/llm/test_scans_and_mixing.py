@@ -40,6 +40,21 @@ def test_licences_across_lines_and_inside_them(spark):
     assert {r["text"]: set(r["l"]) for r in found} == texts
 
 
+def test_licences_that_differ_by_a_word(spark):
+    texts = {
+        GPL3_NOTICE.replace("General", "Affero General"): ["AGPL-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY-NC-SA 3.0.": [],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "This project is licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "This project is not licensed under the MIT License.": [],
+        "It is not licensed under the Apache License, Version 2.0.": [],
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licence_matches(F.col("text"))["licence"].alias("l")).collect()
+    assert {r["text"]: r["l"] for r in found} == texts
+
+
 def test_likeness_is_the_shared_part_of_paragraphs(spark):
     rng = random.Random(2)
     line = lambda: " ".join(rng.choice(string.ascii_lowercase) * 3 for _ in range(8))
