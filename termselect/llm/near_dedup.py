@@ -14,13 +14,13 @@ Hot groups are never expanded into all their pairs:
 2. In each bucket every node is compared with one centre only. Full sets confirm
    the links, and the links give first components.
 3. Buckets whose nodes still lie in several components are completed: nodes outside
-   the bucket's largest component are compared with everything in another component
-   whose size and sub-keys allow the least similarity.
+   the bucket's largest component are joined with nodes of other components on the
+   rarest shingles of their sets. Two sets that reach the least similarity share at
+   least one of these, so no link is lost, while a passage that many otherwise
+   different documents share makes no pairs.
 
-After that every two nodes that share a bucket are either in one component or were
-compared, so no link between candidates is lost. A common passage in otherwise different
-documents puts them into one bucket now and then; their sizes and sub-keys tell them apart
-before any pair is formed. At the default settings two documents at
+After that every two similar nodes that share a bucket are in one component.
+At the default settings two documents at
 exactly 0.8 are missed with a probability of 0.001, and more similar ones far less often.
 """
 
@@ -41,6 +41,8 @@ from termselect.llm.words import read_documents, slices
 from termselect.plans.materialize import materialize
 
 SLICE_CHARS = 2_000_000
+# Shingles are counted in so many cells, which bounds the table of counts for any corpus.
+CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,6 @@ class NearDuplicates:
     percent: int = 80
     bands: int = 12  # sub-keys in each of the two collections
     rows: int = 3  # minhashes in a sub-key
-    agreeing: int = 5  # sub-keys that two nodes must share to be compared when a bucket is completed
 
 
 def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -135,16 +136,81 @@ def similar(a: Column, b: Column, rule: NearDuplicates) -> Column:
     return F.arrow_udf(run, "boolean")(a, b)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """The pairs (a, b) of nodes that the full sets confirm as links."""
+def _full_sets(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Columns node and shingles (its packed set) of every node in the pairs (a, b)."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "set", "first_id")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(needed, F.col("id").eqNullSafe(F.col("first_id")))
     hashed = texts.select("node", F.col("set").alias("wanted"), full_set(F.col("text"), rule).alias("full"))
-    sets = materialize(hashed.where("full.set = wanted").groupBy("node").agg(F.first("full.shingles").alias("shingles")))
+    return materialize(hashed.where("full.set = wanted").groupBy("node").agg(F.first("full.shingles").alias("shingles")))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The pairs (a, b) of nodes that the full sets confirm as links."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return materialize(both.where(similar(F.col("set_a"), F.col("set_b"), rule)).select("a", "b"))
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(CELLS)).astype(np.int64)
+
+
+def cell_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all packed sets fall into each cell."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                counts[_cells(np.frombuffer(packed.as_buffer(), np.uint64))] += 1
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The rarest shingles of each packed set, so many that two similar sets must share one.
+
+    Adds columns size (of the set), place (from 0, rarest first) and shingle, one row
+    per shingle. All sets are ordered alike: by the count of the shingle's cell, then
+    by the shingle. The order decides only how many pairs are tried, not which are found.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(cell_counts(sets))
+
+    def run(packed: pa.Array) -> pa.Array:
+        sizes, rare = [], []
+        for one in packed:
+            own = np.frombuffer(one.as_buffer(), np.uint64)
+            order = np.lexsort((own, counts.value[_cells(own)]))
+            sizes.append(len(own))
+            rare.append(own[order[: len(own) * (100 - rule.percent) // 100 + 1]].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(rare, pa.list_(pa.int64()))], ["size", "rare"])
+
+    found = sets.withColumn("own", F.arrow_udf(run, "size long, rare array<long>")("shingles")).drop("shingles")
+    return found.select("*", "own.size", F.posexplode("own.rare").alias("place", "shingle")).drop("own")
+
+
+def _across(members: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket but no component and may be similar.
+
+    ``members`` has the columns key, node and part (the node's component so far).
+    """
+    counts = members.groupBy("key", "part").count()
+    largest = counts.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
+    open_ = members.join(largest.where("parts > 1").select("key", "main"), "key")
+    open_ = open_.groupBy("node").agg(F.first("part").alias("part"), F.max(F.col("part") != F.col("main")).alias("outside"))
+    rare = materialize(rarest_shingles(materialize(sets.join(open_, "node")), rule))
+    x = rare.where("outside").select("shingle", *[F.col(c).alias(f"{c}_x") for c in ("node", "part", "size", "place")])
+    # The first shingle two sets share leaves this many that they can have in common.
+    common = F.least(F.col("size") - F.col("place"), F.col("size_x") - F.col("place_x"))
+    enough = (100 + rule.percent) * common >= rule.percent * (F.col("size") + F.col("size_x"))
+    pairs = x.join(rare, (x["shingle"] == rare["shingle"]) & (F.col("part") != F.col("part_x")) & enough)
+    return materialize(pairs.select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Group of near duplicates of every row of ``docs`` (columns doc_id and text).
 
@@ -167,21 +233,12 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
     buckets = materialize(keys.join(shared.select("key", "centre"), "key"))
 
     tried = materialize(buckets.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
-    links = _confirmed(tried, nodes, docs, rule)
+    sets = _full_sets(tried, nodes, docs, rule)
+    links = _confirmed(tried, sets, rule)
     parts = connected_components(links)
 
     members = buckets.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    largest = members.groupBy("key", "part").count().groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
-    # Seven bits of each sub-key are enough to count how many agree.
-    marks = F.transform(F.concat("left", "right"), lambda k: k.bitwiseAND(F.lit(127)).cast("tinyint"))
-    open_ = members.join(largest.where("parts > 1").select("key", "main"), "key").join(nodes.select("node", F.col("n_shingles").alias("size"), marks.alias("marks")), "node")
-    open_ = materialize(open_)
-    outside = open_.where("part <> main").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "part", "size", "marks")])
-    agree = F.size(F.filter(F.zip_with("marks", "marks_x", lambda a, b: a == b), lambda same: same))
-    near_size = 100 * F.least("size", "size_x") >= rule.percent * F.greatest("size", "size_x")
-    across = outside.join(open_, (outside["key"] == open_["key"]) & (F.col("part") != F.col("part_x")) & near_size & (agree >= rule.agreeing))
-    pairs = across.select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b")).distinct()
-    more = _confirmed(materialize(pairs.join(tried, ["a", "b"], "left_anti")), nodes, docs, rule)
+    more = _confirmed(_across(members, sets, rule).join(tried, ["a", "b"], "left_anti"), sets, rule)
     parts = connected_components(links.union(more))
 
     named = nodes.join(parts, "node", "left").select("set", "first_id", F.coalesce("component", "node").alias("part"))

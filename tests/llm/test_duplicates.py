@@ -20,13 +20,15 @@ def shingles(text):
     return {tuple(words[i : i + 2]) for i in range(len(words) - 1)} or ({tuple(words)} if words else set())
 
 
-def test_near_duplicate_groups_equal_all_pairs(spark):
+# The second case has many copies of one text on both sides of the least similarity.
+@pytest.mark.parametrize("texts, copies, changed_share", [(12, 6, 0.03), (1, 120, 0.07)])
+def test_near_duplicate_groups_equal_all_pairs(spark, texts, copies, changed_share):
     rng = random.Random(4)
     rows = []
-    for _ in range(12):
+    for _ in range(texts):
         base = [rng.choice(WORDS) for _ in range(60)]
-        for _ in range(6):
-            copy = [rng.choice(WORDS) if rng.random() < 0.03 else w for w in base]
+        for _ in range(copies):
+            copy = [rng.choice(WORDS) if rng.random() < changed_share else w for w in base]
             rows.append((len(rows), " ".join(copy)))
     rows += [(900, None), (901, ""), (902, "one"), (903, "ONE"), (904, rows[0][1]), (904, rows[0][1])]
     group = {i: i for i, _ in rows}
