@@ -43,6 +43,7 @@ from termselect.plans.matching import helpful_votes, suggest_categories
 from termselect.plans.matching import term_evidence as _term_evidence
 from termselect.plans.materialize import materialize, scratch_path, spread
 from termselect.plans.phrase_selection import select_terms_and_phrases
+from termselect.plans.spelling import select_terms_by_spelling
 from termselect.plans.stability import selection_stability as _selection_stability
 from termselect.plans.staged import (
     StageFolders,
@@ -394,6 +395,11 @@ def phrase_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     return select_terms_and_phrases(reviews(spark, folder), stopwords(spark, folder))
 
 
+def spelling_merged_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The top terms with misspelt words counted as the words they stand for."""
+    return select_terms_by_spelling(reviews(spark, folder), stopwords(spark, folder))
+
+
 def name_free_term_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The top terms with every word of every reviewer's name left out, so that they name nobody."""
     names = reviews(spark, folder).select(F.explode(raw_tokens("reviewer_name")).alias("word"))
