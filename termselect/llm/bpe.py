@@ -10,9 +10,9 @@ tokens from the end of the word.
 Sorting the words visits the trie depth first, so the trie needs no nodes: the
 path of the previous word is the stack, cut back to the common prefix.
 
-Texts are encoded per row without a shuffle. A worker remembers the words it has
-met up to a fixed number and then starts afresh, so memory stays bounded for any
-vocabulary and the result never depends on what was remembered.
+Texts are encoded per row without a shuffle. A worker remembers a bounded number of
+words: those not met for a while are forgotten first. So memory stays bounded for any
+vocabulary, and the result never depends on what was remembered.
 
 Token ids are kept as packed little-endian unsigned 32-bit integers, the layout
 of token files for training.
@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 
 from termselect.llm.words import WORD, read_documents, slices
 
-# Words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# New words after which a worker forgets those it has not met since the last such time.
+REMEMBERED_WORDS = 250_000
+# Token pairs a worker remembers before it starts afresh.
 REMEMBERED_PAIRS = 300_000
 # Characters of text whose new words are laid out as one trie.
-TRIE_CHARS = 2_000_000
+TRIE_CHARS = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -104,6 +105,7 @@ class WordBpe:
         self._inside_reach, self._ending_reach = _reach(self._inside), _reach(self._ending)
         self._size = {i: len(t.removesuffix(suffix)) for t, i in vocab.items()}
         self._runs: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     # ------------------------------------------------------- token pairs
 
@@ -206,7 +208,9 @@ class WordBpe:
         found = [WORD.findall(text or "") for text in texts]
         runs = set().union(*found)
         if len(self._runs) > REMEMBERED_WORDS:
-            self._runs = {}
+            self._older, self._runs = self._runs, {}
+        known = (runs - self._runs.keys()) & self._older.keys()
+        self._runs |= {run: self._older[run] for run in known}
         self._learn(runs - self._runs.keys())
         return [b"".join(map(self._runs.__getitem__, own)) for own in found]
 
