@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from termselect.llm.words import WORD, read_documents, slices
 
 # Words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 200_000
 # Characters of text whose new words are laid out as one trie.
 TRIE_CHARS = 2_000_000
 

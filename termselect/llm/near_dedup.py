@@ -119,7 +119,8 @@ def full_set(text: Column, rule: NearDuplicates) -> Column:
         digests = [hashlib.blake2b(p, digest_size=16).digest() for p in packed]
         return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), pa.array(packed, pa.binary())], ["set", "shingles"])
 
-    return F.arrow_udf(run, "set binary, shingles binary")(text)
+    # Spark copies a deterministic function into a filter on its result, and would hash every text twice.
+    return F.arrow_udf(run, "set binary, shingles binary").asNondeterministic()(text)
 
 
 def similar(a: Column, b: Column, rule: NearDuplicates) -> Column:

@@ -51,7 +51,7 @@ BOILERPLATE = (
     "page not found",
 )
 # Characters of text measured together.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -171,7 +171,8 @@ def quality(text: Column, rules: QualityRules = QualityRules()) -> Column:
         names = [field.split(" ")[0] for field in QUALITY_TYPE.split(", ")]
         return pd.DataFrame([row for part in slices(texts, SLICE_CHARS) for row in measure(part, rules)], columns=names)
 
-    return F.pandas_udf(run, QUALITY_TYPE)(text)
+    # Spark copies a deterministic function into a filter on its result, and would judge every text twice.
+    return F.pandas_udf(run, QUALITY_TYPE).asNondeterministic()(text)
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

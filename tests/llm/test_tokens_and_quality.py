@@ -68,3 +68,8 @@ def test_wrapped_prose_is_kept_whole():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert empty.select(quality(F.col("text"))).count() == 0
+
+
+def test_every_text_is_judged_once(spark, capsys):
+    clean_documents(spark.createDataFrame([(1, "a")], "doc_id long, text string")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
