@@ -77,3 +77,15 @@ def test_trie_holds_exactly_its_phrases():
         states = np.where(states >= 0, trie.step(states, trie.numbers(tried[:, length - 1])), -1)
         found = np.where(states >= 0, trie.ends[states], -1)
         assert found.tolist() == [wanted.get(tuple(p[:length].tolist()), -1) for p in tried]
+
+
+def test_more_frequent_phrases_take_no_more_passes_over_the_text(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made-up texts whose 12 words make thousands of frequent phrases.
+    docs = spark.createDataFrame([("en", " ".join(rng.choices("abcdefghijkl", range(1, 13), k=400))) for _ in range(60)], "lang string, text string")
+    passes, follow = [], phrases._follow
+    monkeypatch.setattr(phrases, "_follow", lambda *args: passes.append(1) or follow(*args))
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 300)
+    found = {tuple(r) for r in collocations(docs, least=5, k=10).collect()}
+    assert found == plain_collocations(docs.collect(), least=5, k=10)
+    assert len(passes) == 1
