@@ -13,7 +13,10 @@ Hot groups are never expanded into all their pairs:
 1. Documents with equal sets become one node by an aggregation.
 2. In each bucket every node is compared with one centre only. Full sets confirm
    the links, and the links give first components.
-3. Buckets whose nodes still lie in several components are completed: nodes outside
+3. Buckets whose nodes still lie in several components get a second centre, the node
+   with the most neighbours. In a group of edited copies that is a text near the
+   original, which the copies resemble more than they resemble each other.
+4. Buckets that are still open are completed: nodes outside
    the bucket's largest component are joined with nodes of other components on the
    rarest shingles of their sets. Two sets that reach the least similarity share at
    least one of these, so no link is lost, while a passage that many otherwise
@@ -194,14 +197,28 @@ def rarest_shingles(sets: DataFrame, rule: NearDuplicates) -> DataFrame:
     return found.select("*", "own.size", F.posexplode("own.rare").alias("place", "shingle")).drop("own")
 
 
-def _across(members: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket but no component and may be similar.
+def _open_buckets(buckets: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows (key, node) of buckets whose nodes lie in several components.
 
-    ``members`` has the columns key, node and part (the node's component so far).
+    Adds part (the node's component so far), and the bucket's size and largest component (main).
     """
+    members = buckets.select("key", "node").join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
     counts = members.groupBy("key", "part").count()
-    largest = counts.groupBy("key").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
-    open_ = members.join(largest.where("parts > 1").select("key", "main"), "key")
+    main = F.max_by("part", F.struct("count", "part")).alias("main")
+    largest = counts.groupBy("key").agg(main, F.sum("count").alias("size"), F.count("*").alias("parts"))
+    return materialize(members.join(largest.where("parts > 1").drop("parts"), "key"))
+
+
+def _to_hubs(open_: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes with the best connected node of their open buckets, if that is in another component."""
+    weights = open_.groupBy("node").agg(F.sum("size").alias("weight"))
+    best = F.max_by(F.struct("node", "part"), F.struct("weight", "node")).alias("hub")
+    pairs = open_.join(open_.join(weights, "node").groupBy("key").agg(best), "key").where("part <> hub.part")
+    return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+
+
+def _across(open_: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Pairs (a, b) of nodes in open buckets that share no component and may be similar."""
     open_ = open_.groupBy("node").agg(F.first("part").alias("part"), F.max(F.col("part") != F.col("main")).alias("outside"))
     rare = materialize(rarest_shingles(materialize(sets.join(open_, "node")), rule))
     x = rare.where("outside").select("shingle", *[F.col(c).alias(f"{c}_x") for c in ("node", "part", "size", "place")])
@@ -238,8 +255,12 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
     links = _confirmed(tried, sets, rule)
     parts = connected_components(links)
 
-    members = buckets.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    more = _confirmed(_across(members, sets, rule).join(tried, ["a", "b"], "left_anti"), sets, rule)
+    open_ = _open_buckets(buckets, parts)
+    hubs = materialize(_to_hubs(open_).join(tried, ["a", "b"], "left_anti"))
+    links, tried = links.union(_confirmed(hubs, sets, rule)), tried.union(hubs)
+    open_ = _open_buckets(open_, connected_components(links))
+
+    more = _confirmed(_across(open_, sets, rule).join(tried, ["a", "b"], "left_anti"), sets, rule)
     parts = connected_components(links.union(more))
 
     named = nodes.join(parts, "node", "left").select("set", "first_id", F.coalesce("component", "node").alias("part"))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from termselect.llm import near_dedup
 from termselect.llm.line_dedup import LineChunks, drop_repeated_lines
 from termselect.llm.near_dedup import NearDuplicates, drop_near_duplicates, near_duplicate_groups
 from termselect.llm.substring_dedup import RepeatedStrings, repeated_strings
@@ -49,6 +50,25 @@ def test_near_duplicate_groups_equal_all_pairs(spark, texts, copies, changed_sha
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_edited_copies_are_compared_with_their_original_first(spark, monkeypatch):
+    rng, rows = random.Random(8), []
+    for _ in range(6):
+        base = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(100)]
+        # Made-up copies with four changed words: all are similar to the original, few to each other.
+        copies = [[w + "x" if i in changed else w for i, w in enumerate(base)] for changed in (rng.sample(range(100), 4) for _ in range(60))]
+        rows += [(len(rows) + i, " ".join(words)) for i, words in enumerate([*copies, base])]
+    tried, across = [], near_dedup._across
+
+    def counted(*args):
+        tried.append(across(*args))
+        return tried[-1]
+
+    monkeypatch.setattr(near_dedup, "_across", counted)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), NearDuplicates(shingle=2)).collect()
+    assert {r["component_id"] for r in found} == set(range(0, len(rows), 61))
+    assert tried[0].count() < len(rows)  # a group has 1,830 pairs
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("gathered_runs", [10_000, 2])
 def test_repeated_strings_equal_brute_force(spark, keep_first, gathered_runs):
