@@ -36,6 +36,8 @@ from termselect.llm.words import WORD, read_documents, slices
 # Words and token pairs a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_PAIRS = 200_000
+# Lengths to try where no longer token fits.
+SHORT = (3, 2, 1)
 # Characters of text whose new words are laid out as one trie.
 TRIE_CHARS = 2_000_000
 
@@ -61,14 +63,21 @@ def decode(packed: bytes | None, names: dict[int, str]) -> str:
     return " ".join(map(names.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
-def _reach(tokens: dict[str, int]) -> dict[str, int]:
-    """Length of the longest token by its last three letters (two for what is missing)."""
-    reach: dict[str, int] = {}
+def _lengths(tokens: dict[str, int]) -> dict[str, tuple[int, ...]]:
+    """Lengths of the tokens a text can end with, longest first, by its last four letters.
+
+    Where no token has these last letters, only the shortest lengths are left to try.
+    """
+    found: dict[str, set[int]] = {}
     for token in tokens:
-        reach[token[-3:]] = max(reach.get(token[-3:], 0), len(token))
-    for short in [t for t in reach if len(t) < 3]:
-        reach[short] = len(short)
-    return reach
+        if len(token) >= 4:
+            found.setdefault(token[-4:], set()).add(len(token))
+    shared: dict[tuple[int, ...], tuple[int, ...]] = {}
+    for end, lengths in found.items():
+        lengths.update(n for n in (1, 2, 3) if end[-n:] in tokens)
+        own = tuple(sorted(lengths, reverse=True))
+        found[end] = shared.setdefault(own, own)
+    return found
 
 
 class WordBpe:
@@ -101,7 +110,7 @@ class WordBpe:
         reachable = {t: i for t, i in vocab.items() if i not in self._parts or self._survives(i)}
         self._inside = {t: i for t, i in reachable.items() if not t.endswith(suffix)}
         self._ending = {t.removesuffix(suffix): i for t, i in reachable.items() if t.endswith(suffix)}
-        self._inside_reach, self._ending_reach = _reach(self._inside), _reach(self._ending)
+        self._inside_lengths, self._ending_lengths = _lengths(self._inside), _lengths(self._ending)
         self._size = {i: len(t.removesuffix(suffix)) for t, i in vocab.items()}
         self._runs: dict[str, bytes] = {}
 
@@ -147,16 +156,18 @@ class WordBpe:
 
     # ------------------------------------------------------------- words
 
-    def _last(self, word: str, end: int, path: list[int], tokens: dict[str, int], reach: dict[str, int]) -> int:
+    def _last(self, word: str, end: int, path: list[int], tokens: dict[str, int], lengths: dict[str, tuple[int, ...]]) -> int:
         """The token that the encoding of ``word[:end]`` ends with."""
-        start = max(0, end - reach.get(word[max(0, end - 3) : end], 2))
-        for start in range(start, end):
-            token = tokens.get(word[start:end])
+        for length in lengths.get(word[end - 4 : end], SHORT) if end > 3 else SHORT[-end:]:
+            if length > end:
+                continue
+            token = tokens.get(word[end - length : end])
             if token is not None:
-                if start == 0:
+                if length == end:
                     return token
-                pair = (path[start - 1], token)
-                if self._joins[pair] if pair in self._joins else self._follows(*pair):
+                pair = (path[end - length - 1], token)
+                joins = self._joins.get(pair)
+                if self._follows(*pair) if joins is None else joins:
                     return token
         raise ValueError(f"the vocabulary has no encoding for {word[:end]!r}")
 
@@ -170,8 +181,8 @@ class WordBpe:
                 shared += 1
             del path[shared:]
             for end in range(shared + 1, len(word)):
-                path.append(self._last(word, end, path, self._inside, self._inside_reach))
-            ids = [self._last(word, len(word), path, self._ending, self._ending_reach)]
+                path.append(self._last(word, end, path, self._inside, self._inside_lengths))
+            ids = [self._last(word, len(word), path, self._ending, self._ending_lengths)]
             end = len(word) - self._size[ids[0]]
             while end:
                 ids.append(path[end - 1])
@@ -195,11 +206,15 @@ class WordBpe:
 
     def _learn(self, runs: set[str]) -> None:
         """Remember the packed token ids of runs not met before."""
-        cut = {run: [run.lower()] if run.isascii() and run.isalpha() else list(self._cut(run)) for run in runs}
-        words = {w for pieces in cut.values() for w in pieces} - self.special.keys()
-        packed = {w: b"".join([self._packed[i] for i in ids]) for w, ids in self.encode_words(words)}
+        plain = {run: run.lower() for run in runs if run.isascii() and run.isalpha()}
+        cut = {run: list(self._cut(run)) for run in runs - plain.keys()}
+        words = set(plain.values()).union(*cut.values()) - self.special.keys()
+        # A run of plain lower-case letters is a word by itself.
+        packed = {w: self._runs[w] for w in words & self._runs.keys() if w.isascii() and w.isalpha()}
+        packed |= {w: b"".join([self._packed[i] for i in ids]) for w, ids in self.encode_words(words - packed.keys())}
         packed |= {t: self._packed[i] for t, i in self.special.items()}
-        self._runs |= {run: b"".join(map(packed.__getitem__, pieces)) for run, pieces in cut.items()}
+        self._runs |= {run: packed[word] for run, word in plain.items()}
+        self._runs |= {run: b"".join([packed[word] for word in pieces]) for run, pieces in cut.items()}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed token ids of each text; a null text is encoded as an empty one."""

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termselect.llm.bpe import BpeCodec, default_tokenizer
+from termselect.llm.bpe import BpeCodec, WordBpe, default_tokenizer
 from termselect.llm.quality import QualityRules, clean_documents, measure, quality, repeated_words
 
 # Made-up texts with special tokens, marks, long runs and scripts of several kinds.
@@ -33,6 +33,17 @@ def test_encoding_equals_the_tokenizer_library(spark):
         assert found[i]["decoded"] == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        bpe = WordBpe(f.read())
+    known = bpe.encode(["old mill"])[0]
+    asked, encode_words = [], bpe.encode_words
+    monkeypatch.setattr(bpe, "encode_words", lambda words: encode_words(asked.extend(words) or asked))
+    again = bpe.encode(["Old Mill, river"])[0]
+    assert sorted(asked) == [",", "river"]
+    assert again.startswith(known)
+
+
 def test_repeated_words_equal_a_count_of_windows():
     rng = random.Random(1)
     texts = [[rng.choice("abc"[: 1 + i % 3]) for _ in range(rng.randrange(40))] for i in range(300)]
