@@ -1,14 +1,8 @@
 """BPE encoding and decoding over a trie of distinct words.
 
-A byte-pair encoding of a prefix depends only on its last token and on the
-encoding of what stands before that token. So the encoder lays the distinct
-words of a batch out as a trie, walks it depth first, and keeps for every
-prefix on the current path the one token its encoding ends with. Words that
-share a prefix share that work; an encoding is read back by following the last
-tokens from the end of the word.
-
-Sorting the words visits the trie depth first, so the trie needs no nodes: the
-path of the previous word is the stack, cut back to the common prefix.
+Texts are cut into words, and the distinct words of a batch are encoded together:
+they are laid out as a trie, and words that share a prefix share its encoding (see
+``merges``).
 
 Texts are encoded per row without a shuffle. A worker remembers the words it has
 met up to a fixed number and then starts afresh, so memory stays bounded for any
@@ -22,24 +16,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termselect.llm.words import WORD, read_documents, slices
+from termselect.llm.merges import END, Merges
+from termselect.llm.words import read_documents, slices
 
-# Words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PAIRS = 200_000
-# Lengths to try where no longer token fits.
-SHORT = (3, 2, 1)
+# Words a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 100_000
 # Characters of text whose new words are laid out as one trie.
-TRIE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -63,21 +57,11 @@ def decode(packed: bytes | None, names: dict[int, str]) -> str:
     return " ".join(map(names.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
-def _lengths(tokens: dict[str, int]) -> dict[str, tuple[int, ...]]:
-    """Lengths of the tokens a text can end with, longest first, by its last four letters.
-
-    Where no token has these last letters, only the shortest lengths are left to try.
-    """
-    found: dict[str, set[int]] = {}
-    for token in tokens:
-        if len(token) >= 4:
-            found.setdefault(token[-4:], set()).add(len(token))
-    shared: dict[tuple[int, ...], tuple[int, ...]] = {}
-    for end, lengths in found.items():
-        lengths.update(n for n in (1, 2, 3) if end[-n:] in tokens)
-        own = tuple(sorted(lengths, reverse=True))
-        found[end] = shared.setdefault(own, own)
-    return found
+def ascii_pattern(pattern: str) -> re.Pattern | None:
+    """The same pattern for ASCII text, which is searched faster; None if it names other kinds of letters."""
+    kinds = {r"\s": r"\x20\x09-\x0D", r"\p{L}": "A-Za-z", r"\p{N}": "0-9"}
+    plain = re.sub(r"\[[^]]*\]", lambda found: re.sub(r"\\s|\\p\{[LN]\}", lambda kind: kinds[kind[0]], found[0]), pattern)
+    return None if re.search(r"\\[a-wyzA-Z]", plain) else re.compile(plain)
 
 
 class WordBpe:
@@ -93,163 +77,83 @@ class WordBpe:
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._packed = {i: i.to_bytes(4, "little") for i in token_names(spec)}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self._ascii_pieces = ascii_pattern(split["pattern"]["Regex"]) or self._pieces
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._letters = dict(enumerate(byte_letters()))
-
-        self._rank: dict[tuple[int, int], int] = {}
-        self._parts: dict[int, tuple[int, int, int]] = {}
-        for rank, merge in enumerate(model["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair, made = (vocab[left], vocab[right]), vocab[left + right]
-            self._rank[pair] = rank
-            self._parts.setdefault(made, (*pair, rank))
-        self._joins: dict[tuple[int, int], bool] = {}
-        reachable = {t: i for t, i in vocab.items() if i not in self._parts or self._survives(i)}
-        self._inside = {t: i for t, i in reachable.items() if not t.endswith(suffix)}
-        self._ending = {t.removesuffix(suffix): i for t, i in reachable.items() if t.endswith(suffix)}
-        self._inside_lengths, self._ending_lengths = _lengths(self._inside), _lengths(self._ending)
-        self._size = {i: len(t.removesuffix(suffix)) for t, i in vocab.items()}
-        self._runs: dict[str, bytes] = {}
-
-    # ------------------------------------------------------- token pairs
-
-    def _crossed(self, left: int, right: int, before: float) -> bool:
-        """Whether a merge of priority under ``before`` joins the end of one token to the start of the next.
-
-        The pieces at the border are followed from the whole tokens down to
-        single letters. A piece is there until the merge that swallows it; a
-        merge across the border happens if it comes before both pieces are
-        swallowed (of equal merges the leftmost goes first).
-        """
-        ends, until = [], before
-        while True:
-            ends.append((left, until))
-            if left not in self._parts:
-                break
-            _, left, until = self._parts[left]
-        until = before
-        while True:
-            for end, end_until in ends:
-                rank = self._rank.get((end, right))
-                if rank is not None and rank < end_until and rank <= until and rank < before:
-                    return True
-            if right not in self._parts:
-                return False
-            right, _, until = self._parts[right]
-
-    def _survives(self, token: int) -> bool:
-        """Whether a token's own letters are encoded as that token."""
-        if token not in self._parts:
-            return True
-        left, right, rank = self._parts[token]
-        return self._survives(left) and self._survives(right) and not self._crossed(left, right, rank)
-
-    def _follows(self, left: int, right: int) -> bool:
-        """Whether two tokens can stand side by side in an encoding."""
-        if len(self._joins) >= REMEMBERED_PAIRS:
-            self._joins.clear()
-        self._joins[left, right] = not self._crossed(left, right, float("inf"))
-        return self._joins[left, right]
-
-    # ------------------------------------------------------------- words
-
-    def _last(self, word: str, end: int, path: list[int], tokens: dict[str, int], lengths: dict[str, tuple[int, ...]]) -> int:
-        """The token that the encoding of ``word[:end]`` ends with."""
-        for length in lengths.get(word[end - 4 : end], SHORT) if end > 3 else SHORT[-end:]:
-            if length > end:
-                continue
-            token = tokens.get(word[end - length : end])
-            if token is not None:
-                if length == end:
-                    return token
-                pair = (path[end - length - 1], token)
-                joins = self._joins.get(pair)
-                if self._follows(*pair) if joins is None else joins:
-                    return token
-        raise ValueError(f"the vocabulary has no encoding for {word[:end]!r}")
-
-    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Token ids of each distinct word (in byte letters), walking their trie depth first."""
-        path: list[int] = []  # path[i] is the last token of the encoding of word[: i + 1]
-        before = ""
-        for word in sorted(set(words)):
-            shared, most = 0, min(len(path), len(word) - 1)
-            while shared < most and word[shared] == before[shared]:
-                shared += 1
-            del path[shared:]
-            for end in range(shared + 1, len(word)):
-                path.append(self._last(word, end, path, self._inside, self._inside_lengths))
-            ids = [self._last(word, len(word), path, self._ending, self._ending_lengths)]
-            end = len(word) - self._size[ids[0]]
-            while end:
-                ids.append(path[end - 1])
-                end -= self._size[ids[-1]]
-            yield word, ids[::-1]
-            before = word
-
-    # ------------------------------------------------------------- texts
-
-    def _cut(self, run: str) -> Iterator[str]:
-        """Cut a run without white space into special tokens and words in byte letters."""
-        for part in self._specials.split(run) if self._specials else (run,):
+
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        tokens = {
+            i: bytes(map(byte.__getitem__, t.removesuffix(suffix))) + (END if t.endswith(suffix) else b"")
+            for t, i in vocab.items()
+            if t not in self.special
+        }
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._merges = Merges(tokens, [(vocab[left], vocab[right], vocab[left + right]) for left, right in pairs])
+        self.forget()
+
+    def forget(self) -> None:
+        """Forget the words met so far."""
+        self._words = {token: i.to_bytes(4, "little") for token, i in self.special.items()}
+
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each distinct word with its packed token ids."""
+        ordered = sorted(set(words))
+        return zip(ordered, self._merges.encode(ordered))
+
+    def _cut(self, text: str) -> list[str]:
+        """Cut a text into special tokens and composed, lower-case words."""
+        words = []
+        for part in self._specials.split(text) if self._specials else (text,):
             if part in self.special:
-                yield part
-            elif part.isascii() and part.isprintable():
-                yield from self._pieces.findall(part.lower())
-            elif part:
-                lower = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-                for piece in self._pieces.findall(lower):
-                    yield piece.encode().decode("latin-1").translate(self._letters)
-
-    def _learn(self, runs: set[str]) -> None:
-        """Remember the packed token ids of runs not met before."""
-        plain = {run: run.lower() for run in runs if run.isascii() and run.isalpha()}
-        cut = {run: list(self._cut(run)) for run in runs - plain.keys()}
-        words = set(plain.values()).union(*cut.values()) - self.special.keys()
-        # A run of plain lower-case letters is a word by itself.
-        packed = {w: self._runs[w] for w in words & self._runs.keys() if w.isascii() and w.isalpha()}
-        packed |= {w: b"".join([self._packed[i] for i in ids]) for w, ids in self.encode_words(words - packed.keys())}
-        packed |= {t: self._packed[i] for t, i in self.special.items()}
-        self._runs |= {run: packed[word] for run, word in plain.items()}
-        self._runs |= {run: b"".join([packed[word] for word in pieces]) for run, pieces in cut.items()}
+                words.append(part)
+            elif part.isascii():
+                words += self._ascii_pieces.findall(part.lower())
+            else:
+                # A capital sigma is lower-cased by itself, whether or not it ends a word.
+                words += self._pieces.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        return words
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed token ids of each text; a null text is encoded as an empty one."""
-        found = [WORD.findall(text or "") for text in texts]
-        runs = set().union(*found)
-        if len(self._runs) > REMEMBERED_WORDS:
-            self._runs = {}
-        self._learn(runs - self._runs.keys())
-        return [b"".join(map(self._runs.__getitem__, own)) for own in found]
+        found = [self._cut(text or "") for text in texts]
+        if len(self._words) > REMEMBERED_WORDS:
+            self.forget()
+        self._words.update(self.encode_words(set().union(*found).difference(self._words)))
+        return [b"".join(map(self._words.__getitem__, own)) for own in found]
+
 
+def by_slices(column: pa.Array, change: Callable[[list], list], kind: pa.DataType) -> pa.Array:
+    """A changed column; only about ``SLICE_CHARS`` characters or bytes of it are Python objects at a time."""
+    values = (value.as_py() for value in column)
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(change(part), kind) for part in slices(values, SLICE_CHARS))])
 
 
 class BpeCodec:
     """Encoding and decoding of columns with one tokenizer file.
 
-    The file's text is broadcast (a vocabulary has a fixed size of a few MB), so
-    only the machine that starts the job needs the file.
+    The file is read once, and its tables are broadcast (a vocabulary has a fixed size
+    of a few MB), so only the machine that starts the job needs the file.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
-            spec = spark.sparkContext.broadcast(f.read())
+            text = f.read()
+        vocabulary = spark.sparkContext.broadcast(WordBpe(text))
+        names = spark.sparkContext.broadcast(token_names(json.loads(text)))
 
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            bpe = WordBpe(spec.value)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            bpe = copy(vocabulary.value)
+            bpe.forget()  # the words met are the task's own and go with it
             for texts in batches:
-                yield pd.Series([ids for part in slices(texts, TRIE_CHARS) for ids in bpe.encode(part)], dtype=object)
+                yield by_slices(texts, bpe.encode, pa.binary())
 
-        def name(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            names = token_names(json.loads(spec.value))
+        def name(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for packed in batches:
-                yield pd.Series([decode(ids, names) for ids in packed], dtype=object)
+                yield by_slices(packed, lambda part: [decode(ids, names.value) for ids in part], pa.string())
 
-        self._encode = F.pandas_udf(encode, "binary")
-        self._decode = F.pandas_udf(name, "string")
+        self._encode = F.arrow_udf(encode, "binary")
+        self._decode = F.arrow_udf(name, "string")
 
     def encode(self, text: Column) -> Column:
         """Packed token ids (little-endian unsigned 32-bit) of a text column."""

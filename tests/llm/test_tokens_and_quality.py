@@ -44,6 +44,30 @@ def test_known_words_are_not_encoded_again(monkeypatch):
     assert again.startswith(known)
 
 
+def test_many_new_words_are_encoded_together():
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(default_tokenizer())
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        bpe = WordBpe(f.read())
+    # Made-up words of common endings, accents and signs, one of them very long.
+    rng = random.Random(2)
+    parts = ["the", "tion", "ing", "ed", "Er", "ciÓn", "ß", "ΣΑΣ", "'s", "7", "...", "日本", "x"]
+    words = ["".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(3000)] + ["ab" * 3000]
+    for word, ids in zip(words, bpe.encode(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+def test_arrays_follow_many_words_letter_by_letter(monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        bpe = WordBpe(f.read())
+    # Made-up words, more than are followed one by one.
+    words = [f"{a}{b}{c}" for a in "abcdefgh" for b in ("on", "er", "st", "ing") for c in "klmnopqrst"]
+    alone, finish = [], bpe._merges._finish
+    monkeypatch.setattr(bpe._merges, "_finish", lambda data, last, starts, *rest: finish(data, last, alone.extend(starts) or starts, *rest))
+    bpe.encode(words)
+    assert len(alone) < len(words) / 2
+
+
 def test_repeated_words_equal_a_count_of_windows():
     rng = random.Random(1)
     texts = [[rng.choice("abc"[: 1 + i % 3]) for _ in range(rng.randrange(40))] for i in range(300)]
